@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -120,3 +121,14 @@ class RoundStore:
 
     def load(self, round_no: int) -> DataFrame:
         return self.spark.read.parquet(self.round_path(round_no))
+
+    def rounds(self, first: int, last: int) -> DataFrame:
+        """Rounds ``first..last`` as one scan with an integer ``round`` column.
+
+        The rounds are partitions of one folder, so the plan is a single
+        file scan whose partition filter skips the other rounds, however
+        many rounds the job has run.
+        """
+        root = f"{self.path}/{self.name}"
+        found = self.spark.read.option("basePath", root).parquet(root)
+        return found.where((F.col("round") >= first) & (F.col("round") <= last))
