@@ -41,9 +41,13 @@ def shared_dir(spark: SparkSession) -> str:
     storage exists, a private folder is created and registered once.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    found = sc.getCheckpointDir()
     if found:
         return found.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="follownet-")
