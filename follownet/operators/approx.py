@@ -13,6 +13,8 @@ and each surviving triangle stands for ``colors ** 2`` triangles.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +44,31 @@ def approx_top_followed(edges: DataFrame, n: int = 100) -> DataFrame:
             .select("id", F.col("degree").cast("double").alias("estimate")))
 
 
-def approx_triangle_count(edges: DataFrame, colors: int = 2, seed: int = 7) -> DataFrame:
+# Edges kept per colour class when the colour count is chosen from the data.
+TARGET_SAMPLED_EDGES = 20_000_000
+
+
+def triangle_colors(edges: DataFrame, target_edges: int = TARGET_SAMPLED_EDGES) -> int:
+    """Colours needed so that about ``target_edges`` edges survive sparsification.
+
+    Graphs with fewer edges than the target get one colour (an exact
+    count); with c colours about m/c edges survive and each surviving
+    triangle stands for c**2, so the estimate keeps millions of triangles
+    behind it on any graph large enough to need sampling.
+    """
+    m = edges.count()
+    return max(1, math.ceil(m / max(1, target_edges)))
+
+
+def approx_triangle_count(edges: DataFrame, colors: int | None = None, seed: int = 7) -> DataFrame:
     """One row ``estimate`` of the undirected triangle count.
 
     ``colors = 1`` keeps every edge and is exact; c colours keep about 1/c of
-    the edges and 1/c**2 of the triangles.
+    the edges and 1/c**2 of the triangles.  By default the count of colours
+    follows the edge count (:func:`triangle_colors`).
     """
+    if colors is None:
+        colors = triangle_colors(edges)
     if colors < 1:
         raise ValueError("colors must be at least 1")
     if colors == 1:
