@@ -124,26 +124,27 @@ def streaming_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- follow state
 
-def start_follow_state(events: DataFrame, out_dir: str, trigger: str = "available",
-                       redelivery_window: str = "7 days") -> StreamingQuery:
+def start_follow_state(events: DataFrame, out_dir: str, trigger: str = "available") -> StreamingQuery:
     """Maintain each pair's last recognised event under ``out_dir/partials``.
 
-    Redeliveries of an event id within ``redelivery_window`` of ingest time
-    are dropped by streaming deduplication; any later copy is harmless,
-    because taking the latest ``(event_time, event_id)`` is idempotent.
+    Redeliveries are removed inside each micro-batch, and a copy that comes
+    back in a later batch changes nothing: a pair's state is the maximum of
+    ``(event_time, event_id, is_follow)`` over all partials, and a repeated
+    event adds an equal element.  No event is ever dropped for being late,
+    and no streaming state grows with the number of event ids seen, so the
+    result is the same for any arrival order or batching.
     """
     target = f"{out_dir}/partials"
-    deduped = (events.withWatermark("ingest_time", redelivery_window)
-               .dropDuplicatesWithinWatermark(["event_id"]))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.withColumn("act", normalized_action()).where(F.col("act").isNotNull())
+        kept = (batch.dropDuplicates(["event_id"])
+                .withColumn("act", normalized_action()).where(F.col("act").isNotNull()))
         last = (kept.groupBy("src", "dst")
                 .agg(F.max(F.struct("event_time", "event_id", (F.col("act") == "follow").alias("is_follow")))
                      .alias("last")))
         _write_partial(last, target, batch_id)
 
-    writer = (deduped.writeStream.foreachBatch(per_batch)
+    writer = (events.writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", f"{out_dir}/_checkpoints/state"))
     query = _trigger(writer, trigger).start()
     _finish([query], trigger)
