@@ -17,7 +17,9 @@ At scale, the per-round join sends every rank along every edge.  The edge
 table is built once: each edge carries its share ``1 / out(src)`` and a
 salt that spreads a high-out-degree user over several partitions, and it is
 hash-partitioned on ``(src, salt)`` and checkpointed.  Every round then
-shuffles only the rank table (one row per user and salt) to meet it.  Each
+shuffles only the rank table (one row per user and salt) to meet it.  The
+per-user tables are joined by shuffled hash joins, never broadcast: their
+stored Parquet size says little about their size in memory.  Each
 finished round is stored, so a stopped run resumes from its last round.
 """
 
@@ -130,7 +132,7 @@ class RankRun:
         self.vertices = vt
         self.n = vt.count()
         out = vt.where(F.col("out_deg") > 0).select(F.col("id").alias("src"), "out_deg", "salts")
-        weighted = (self.edges.join(out, "src")
+        weighted = (self.edges.join(out.hint("shuffle_hash"), "src")
                     .select("src", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
                             "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")))
         self._graph = weighted.repartition(self.partitions, "src", "salt").checkpoint(eager=True)
@@ -142,16 +144,16 @@ class RankRun:
 
     def _round(self, ranks: DataFrame) -> DataFrame:
         sink = F.lit(self.sink)
-        state = ranks.where(F.col("id") != sink).join(self.vertices, "id")
+        state = ranks.where(F.col("id") != sink).join(self.vertices.hint("shuffle_hash"), "id")
         mass = state.where(F.col("out_deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
         sent = (state.where(F.col("out_deg") > 0)
                 .select(F.col("id").alias("src"), F.col("rank"),
                         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
                 .repartition(self.partitions, "src", "salt"))
-        inflow = (self._graph.join(sent, ["src", "salt"])
+        inflow = (self._graph.join(sent.hint("shuffle_hash"), ["src", "salt"])
                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
         spread = F.lit(mass / self.n)
-        new = (state.join(inflow, "id", "left")
+        new = (state.join(inflow.hint("shuffle_hash"), "id", "left")
                .select("id", F.when(F.col("has_in"), F.coalesce(F.col("inflow"), F.lit(0.0)) + spread)
                        .otherwise(F.col("rank")).alias("rank")))
         return new.unionByName(self.spark.range(1).select(sink.cast("long").alias("id"), F.lit(float(mass)).alias("rank")))
