@@ -165,3 +165,11 @@ def test_triangle_estimate_on_stored_edges(spark, small_dir):
     exact = plans.undirected_triangle_count(spark, small_dir).first()[0]
     est = plans.approx_triangle_count(spark, small_dir).first()[0]
     assert abs(est - exact) <= max(0.1 * exact, 100)
+
+
+@pytest.mark.parametrize("seed", SEEDS[:2])
+def test_distances_by_the_shuffled_round_match_breadth_first_search(spark, monkeypatch, seed):
+    monkeypatch.setattr(paths, "BROADCAST_PAIRS", 0)
+    pairs = random_pairs(seed)
+    got = {(s, t): d for s, t, d in rows(paths.shortest_distances(edges(spark, pairs)))}
+    assert got == bfs_all(pairs)
