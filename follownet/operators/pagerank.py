@@ -25,6 +25,8 @@ finished round is stored, so a stopped run resumes from its last round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from follownet.operators.edges import vertices
 from follownet.session import RoundStore, new_run_dir, shared_dir
 
 DEFAULT_SALT_ROWS = 200_000
+EDGES_PER_PARTITION = 1_000_000
 
 
 def _vertex_table(edges: DataFrame, sink: int) -> DataFrame:
@@ -117,7 +120,7 @@ class RankRun:
         self.store = RoundStore(self.spark, run_dir or new_run_dir(self.spark, "pagerank"), "ranks")
         self.edges = edges.select("src", "dst")
         self.salt_rows = salt_rows
-        self.partitions = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._requested_partitions = partitions
         self._graph = None
 
     def _prepare(self) -> None:
@@ -130,7 +133,12 @@ class RankRun:
         salts = F.greatest(F.lit(1), F.ceil(F.col("out_deg") / F.lit(self.salt_rows))).cast("int")
         vt = vt.withColumn("salts", salts)
         self.vertices = vt
-        self.n = vt.count()
+        totals = vt.agg(F.count(F.lit(1)).alias("n"), F.sum("out_deg").alias("m")).first()
+        self.n, m = int(totals["n"]), int(totals["m"] or 0)
+        # The configured shuffle width is the most a round uses; a small graph
+        # gets one partition per EDGES_PER_PARTITION rows instead of many tiny tasks.
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.partitions = self._requested_partitions or max(1, min(configured, math.ceil(m / EDGES_PER_PARTITION)))
         out = vt.where(F.col("out_deg") > 0).select(F.col("id").alias("src"), "out_deg", "salts")
         weighted = (self.edges.join(out.hint("shuffle_hash"), "src")
                     .select("src", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
