@@ -136,9 +136,12 @@ class RankRun:
         totals = vt.agg(F.count(F.lit(1)).alias("n"), F.sum("out_deg").alias("m")).first()
         self.n, m = int(totals["n"]), int(totals["m"] or 0)
         # The configured shuffle width is the most a round uses; a small graph
-        # gets one partition per EDGES_PER_PARTITION rows instead of many tiny tasks.
+        # gets one partition per EDGES_PER_PARTITION rows, but never fewer
+        # than there are cores, instead of many tiny tasks.
         configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.partitions = self._requested_partitions or max(1, min(configured, math.ceil(m / EDGES_PER_PARTITION)))
+        cores = self.spark.sparkContext.defaultParallelism
+        wanted = max(cores, math.ceil(m / EDGES_PER_PARTITION))
+        self.partitions = self._requested_partitions or max(1, min(configured, wanted))
         out = vt.where(F.col("out_deg") > 0).select(F.col("id").alias("src"), "out_deg", "salts")
         weighted = (self.edges.join(out.hint("shuffle_hash"), "src")
                     .select("src", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
