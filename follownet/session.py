@@ -72,7 +72,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -80,7 +80,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -114,7 +114,7 @@ class RoundStore:
         Lists the store's folder once; a round counts only if its write
         finished, so a round interrupted mid-write is redone.
         """
-        fs, root = _fs_and_path(self.spark, f"{self.path}/{self.name}")
+        fs, root = fs_and_path(self.spark, f"{self.path}/{self.name}")
         if not fs.exists(root):
             return -1
         rounds = []

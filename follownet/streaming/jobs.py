@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from follownet.operators.events import normalized_action
-from follownet.session import new_run_dir
+from follownet.session import fs_and_path, new_run_dir
 from follownet.sources import lines as L
 from follownet.sources.tables import table_path
 
@@ -108,10 +108,59 @@ def start_follower_counts(edges: DataFrame, out_dir: str, trigger: str = "availa
     return query
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int:
+    """Batch id covered by the newest finished snapshot, or -1 if none."""
+    fs, root = fs_and_path(spark, f"{out_dir}/snapshots")
+    if not fs.exists(root):
+        return -1
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done, default=-1)
+
+
+def _current_parts(spark: SparkSession, out_dir: str) -> tuple[DataFrame, int]:
+    """The newest snapshot plus the partials written after it, and its batch id."""
+    upto = _latest_snapshot(spark, out_dir)
+    parts = spark.read.parquet(f"{out_dir}/partials").where(F.col("batch_id") > upto).drop("batch_id")
+    if upto >= 0:
+        parts = spark.read.parquet(f"{out_dir}/snapshots/upto={upto}").unionByName(parts)
+    return parts, upto
+
+
+def _compact(spark: SparkSession, out_dir: str, merge) -> int:
+    """Fold every partial so far into a new snapshot; returns the batch id it covers.
+
+    Readers then scan one snapshot and the few partials after it, however
+    long the stream has run.  Nothing is deleted, so a compaction that
+    stops half way leaves the previous snapshot in use.
+    """
+    last = spark.read.parquet(f"{out_dir}/partials").agg(F.max("batch_id")).first()[0]
+    if last is None or last <= _latest_snapshot(spark, out_dir):
+        return _latest_snapshot(spark, out_dir)
+    upto = _latest_snapshot(spark, out_dir)
+    parts = spark.read.parquet(f"{out_dir}/partials").where(
+        (F.col("batch_id") > upto) & (F.col("batch_id") <= last)).drop("batch_id")
+    if upto >= 0:
+        parts = spark.read.parquet(f"{out_dir}/snapshots/upto={upto}").unionByName(parts)
+    merge(parts).write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={last}")
+    return last
+
+
+def _merge_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("id").agg(F.sum("n").cast("long").alias("n"))
+
+
+def compact_follower_counts(spark: SparkSession, out_dir: str) -> int:
+    return _compact(spark, out_dir, _merge_counts)
+
+
 def read_follower_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current ``(id, degree)`` from the stored partials."""
-    return (spark.read.parquet(f"{out_dir}/partials")
-            .groupBy("id").agg(F.sum("n").cast("long").alias("degree")))
+    """Current ``(id, degree)`` from the newest snapshot and later partials."""
+    parts, _ = _current_parts(spark, out_dir)
+    return _merge_counts(parts).select("id", F.col("n").alias("degree"))
 
 
 def streaming_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,9 +200,18 @@ def start_follow_state(events: DataFrame, out_dir: str, trigger: str = "availabl
     return query
 
 
+def _merge_state(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("src", "dst").agg(F.max("last").alias("last"))
+
+
+def compact_follow_state(spark: SparkSession, out_dir: str) -> int:
+    return _compact(spark, out_dir, _merge_state)
+
+
 def read_follow_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current ``(src, dst, following, updated_at)`` from the stored partials."""
-    last = spark.read.parquet(f"{out_dir}/partials").groupBy("src", "dst").agg(F.max("last").alias("last"))
+    """Current ``(src, dst, following, updated_at)`` from the newest snapshot and later partials."""
+    parts, _ = _current_parts(spark, out_dir)
+    last = _merge_state(parts)
     return last.select("src", "dst", F.col("last.is_follow").alias("following"),
                        F.col("last.event_time").alias("updated_at"))
 

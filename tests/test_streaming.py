@@ -101,3 +101,22 @@ def test_hourly_follows_drop_only_late_rows(spark, small_dir, scratch):
     joined = got.join(batch, ["dst", "window_start"], "left")
     assert joined.where(F.col("all_follows").isNull() | (F.col("follows") > F.col("all_follows"))).count() == 0
     assert got.count() > 0
+
+
+def test_compaction_between_arrivals_changes_nothing(spark, small_dir, scratch):
+    events = read_events_table(spark, small_dir)
+    export = spark.read.parquet(os.path.join(small_dir, "follow_edges.parquet"))
+    ev_arrivals = split_into_files(events, f"{scratch}/staged-ev", 3, ["ingest_time", "event_id"])
+    ed_arrivals = split_into_files(export, f"{scratch}/staged-ed", 3, ["edge_id"])
+    for upto in (1, 2, 3):
+        land(ev_arrivals, f"{scratch}/ev", upto)
+        land(ed_arrivals, f"{scratch}/ed", upto)
+        S.start_follow_state(S.read_stream(spark, f"{scratch}/ev", S.EVENTS_SCHEMA), f"{scratch}/state")
+        S.start_follower_counts(S.read_stream(spark, f"{scratch}/ed", S.EDGES_SCHEMA), f"{scratch}/counts")
+        if upto < 3:
+            assert S.compact_follow_state(spark, f"{scratch}/state") >= 0
+            assert S.compact_follower_counts(spark, f"{scratch}/counts") >= 0
+    got = rows(S.read_follow_state(spark, f"{scratch}/state"), "src", "dst", "following", "updated_at")
+    assert got == rows(ev.latest_pair_state(events), "src", "dst", "following", "updated_at")
+    got = rows(S.read_follower_counts(spark, f"{scratch}/counts"))
+    assert got == rows(degrees.degree_counts(read_edges_table(spark, small_dir, False)))
