@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.llm.tables import read_documents
+from follownet.llm.tables import read_documents, stored
 
 LEAST_CHARACTERS = 20
 LEAST_DOCUMENTS = 3
@@ -21,7 +21,10 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 
 def line_key(line: Column) -> Column:
-    return F.translate(F.btrim(line, F.lit(BLANKS)), ascii_uppercase, ascii_lowercase)
+    """The line without blanks at its ends and with A-Z in lower case."""
+    trimmed = F.btrim(line, F.lit(BLANKS))
+    only_ascii = F.octet_length(trimmed) == F.char_length(trimmed)
+    return F.when(only_ascii, F.lower(trimmed)).otherwise(F.translate(trimmed, ascii_uppercase, ascii_lowercase))
 
 
 def drop_shared_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS,
@@ -36,13 +39,12 @@ def drop_shared_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     keys = F.filter(
-        F.transform(lines, lambda line, i: F.struct(
-            i.alias("at"), F.xxhash64(line_key(line)).alias("h1"), F.xxhash64(F.lit(1), line_key(line)).alias("h2"),
-            (F.char_length(line_key(line)) >= least_characters).alias("counts"))),
+        F.transform(F.transform(lines, line_key), lambda key, i: F.struct(
+            i.alias("at"), F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"),
+            (F.char_length(key) >= least_characters).alias("counts"))),
         lambda k: k["counts"])
-    row_key = F.xxhash64(F.col("text")).alias("text_hash")
-    exploded = (documents.select("doc_id", row_key, F.explode(keys).alias("k"))
-                .select("doc_id", "text_hash", "k.at", "k.h1", "k.h2"))
+    exploded = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(keys).alias("k"))
+                      .select("doc_id", "text_hash", "k.at", "k.h1", "k.h2"), "line-dedup")
     shared = (exploded.groupBy("h1", "h2")
               .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
               .where(F.col("documents") >= least_documents).drop("documents"))

@@ -4,8 +4,8 @@ A source's target asks for a fractional number of copies of each document.  The
 whole part is taken as it is.  The fractions are rounded in pairs: mass moves
 at random from one document to the other until one of them is 0 or 1, and the
 other goes on to the next pair.  Expected copies stay exact, and because the
-documents of a pair have similar sizes, a source's total stays close to its
-target.  Groups of some hundred documents are rounded side by side; the one
+documents of a pair have similar sizes, from the largest down, a source's total
+stays close to its target.  Groups of some hundred documents are rounded side by side; the one
 document that each group leaves undecided goes up a reduction tree.
 """
 
@@ -95,8 +95,8 @@ def round_copies(units: DataFrame) -> DataFrame:
     taken = []
     while True:
         keys = ["source", "kind", "slot"] if most else ["source"]
-        grouped = left.groupBy(*keys).agg(F.array_sort(F.collect_list(
-            F.struct("size", F.xxhash64("unit").alias("tie"), "unit", "p"))).alias("units"))
+        grouped = left.groupBy(*keys).agg(F.sort_array(F.collect_list(
+            F.struct("size", F.xxhash64("unit").alias("tie"), "unit", "p")), asc=False).alias("units"))
         rounded = stored(grouped.select(*keys, _round_group(F.col("units")).alias("r")), "source-mix")
         taken.append(rounded.select("source", F.explode("r.taken").alias("unit")))
         left = rounded.select(*keys, "r.size", "r.unit", "r.p").where("p > 0")

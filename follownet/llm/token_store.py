@@ -31,7 +31,7 @@ from follownet.session import new_run_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 40
 OTHER_SPACE = re.compile(r"[^\S \n]")
 WORD_START = re.compile(r" (?=\S)")
@@ -119,18 +119,28 @@ class WordTokenizer:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> np.ndarray:
+    @staticmethod
+    def _split(text: str) -> list[str]:
         wide = "  " in text or "\n " in text or text.endswith(" ") or OTHER_SPACE.search(text)
-        first, *rest = WORD_START.split(text) if wide else text.split(" ")
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+        return WORD_START.split(text) if wide else text.split(" ")
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; new words of all texts are encoded in one go."""
+        split = [self._split(t) for t in texts]
+        firsts = self._encode([words[0] for words in split])
+        rests = [words[1:] for words in split]
         known = self._known
-        new = [w for w in set(rest).difference(known)]
-        found = dict(zip(new, self._encode([f" {w}" for w in new]), strict=True)) if new else {}
-        known.update((w, e) for w, e in found.items() if len(w) <= LONGEST_CACHED)
-        long = {w: e for w, e in found.items() if len(w) > LONGEST_CACHED}
-        lookup = {**{w: known[w] for w in set(rest).difference(long)}, **long} if long else known
-        return np.frombuffer(b"".join([*self._encode([first]), *map(lookup.__getitem__, rest)]), dtype="<u4")
+        new = list(set().union(*rests).difference(known))
+        if len(known) + len(new) > CACHED_WORDS:
+            known.clear()
+            new = list(set().union(*rests))
+        known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+        found = [np.frombuffer(b"".join([first, *map(known.__getitem__, rest)]), dtype="<u4")
+                 for first, rest in zip(firsts, rests, strict=True)]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del known[word]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -150,7 +160,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words, total = tokenizer(tokenizer_path), 0
         for texts in batches:
-            ids = [np.append(words.ids(t or ""), np.uint32(end_id)) for t in texts]
+            ids = [np.append(i, np.uint32(end_id)) for i in words.ids([t or "" for t in texts])]
             counts = np.array([len(i) for i in ids], dtype="int64")
             ends = total + np.cumsum(counts)
             yield pd.DataFrame({"codes": [encode_ids(i) for i in ids], "n_tokens": counts, "before": ends - counts})
