@@ -38,7 +38,7 @@ FAMILIES = 4
 SAMPLE_ROWS = 2000
 COMMON_IN = 5  # sampled documents
 BUCKET_BYTES = 8_000_000  # text behind one bucket of signatures
-CROWD = 32  # more sets than this with one signature are compared in blocks
+CROWD = 16  # more sets than this with one signature are not paired one by one
 BLOCK_SETS = 500
 LOWER = bytes(range(256)).lower()
 CACHED_WORDS = 500_000
@@ -106,7 +106,7 @@ def signatures(found: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, int]:
     rare = found[~np.isin(found, common, assume_unique=True)] if len(common) else found
     for number in bands:
         top = band_top(number) // 4 + 1
-        spare = top // 10 + 1
+        spare = top // 5 + 1
         used = size // 4 + 1 + spare
         for family in range(FAMILIES):
             features = rare if family == 0 else found if family == 1 else np.sort(mix(found + np.uint64(family)))
@@ -253,16 +253,15 @@ def _links_in_block(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": keys[label], "b": keys})[label != np.arange(len(found))]
 
 
-def _links_in_crowds(crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among sets that share a signature with many others.
+def _links_in_crowds(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among sets that chains of candidate pairs ``(a, b)`` connect.
 
-    ``crowded`` has ``signature, key``.  Signatures that have sets in common form
-    a crowd.  A crowd is dealt into blocks of about ``BLOCK_SETS`` sets, and each
-    pair of blocks is compared in a task of its own, which returns one row per
-    set at most instead of all similar pairs.
+    Sets on a chain form a crowd, most often of two or three.  A crowd is dealt
+    into blocks of about ``BLOCK_SETS`` sets, and each pair of blocks is compared
+    in a task of its own.  So a set travels once per block of its crowd, not once
+    per pair, and each task returns one row per set at most.
     """
-    least = crowded.groupBy("signature").agg(F.min("key").alias("b"))
-    crowds = connected_components(crowded.join(least, "signature").select(F.col("key").alias("a"), "b").distinct())
+    crowds = connected_components(candidates)
     blocks = crowds.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     dealt = crowds.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -307,9 +306,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
               .select(F.xxhash64("bucket", "tail").alias("signature"), "key").distinct())
     several = shared.groupBy("signature").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
     shared = stored(shared.join(several.select("signature", "least"), "signature"), "ngram-shared")
-    sets = stored(_hash_sets(documents, rows.join(shared.select("key").distinct(), "key", "left_semi")), "ngram-sets")
-
-    best = (shared.where("key <> least").groupBy("key", "least").count()
+    # A similar set leaves at most a quarter of the size, and one for rounding, of the filled partitions unshared.
+    sizes = rows.groupBy("key").agg(F.first("n").alias("n"), F.max("filled").alias("filled"))
+    hopeful = stored(shared.groupBy("key").count().join(sizes, "key").where("count >= filled - n div 4 - 1").drop("count"),
+                     "ngram-hopeful")
+    shared = shared.join(hopeful.select("key"), "key")
+    sets = stored(_hash_sets(documents, rows.join(hopeful, "key", "left_semi")), "ngram-sets")
+
+    best = (shared.join(hopeful.select(F.col("key").alias("least")), "least").where("key <> least").groupBy("key", "least").count()
             .groupBy("key").agg(F.max_by("least", F.struct("count", "least")).alias("b")).withColumnRenamed("key", "a"))
     links = stored(_similar(best, sets), "ngram-links")
     labels = connected_components(links)
@@ -322,7 +326,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     crowds = (open_sets.groupBy("signature")
               .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")).where("x < y"))
     open_sets = stored(open_sets.join(crowds.select("signature", "members"), "signature")
-                       .join(rows.groupBy("key").agg(F.first("n").alias("n"), F.max("filled").alias("filled")), "key"),
+                       .join(hopeful, "key"),
                        "ngram-open")
     few = open_sets.where(F.col("members") <= CROWD)
     pairs = (few.selectExpr("signature", "key a", "component ca", "n na", "filled fa")
@@ -330,8 +334,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .where("ca <> cb and (na < nb or na = nb and a < b) and 5 * na >= 4 * nb")
              .groupBy("a", "b").agg(F.count("*").alias("agree"), F.first(F.expr("fa - (na + nb) div 9")).alias("needed"))
              .where("agree >= needed").select("a", "b"))
-    crowded = open_sets.where(F.col("members") > CROWD).select("signature", "key")
-    labels = connected_components(links.unionByName(_similar(pairs, sets)).unionByName(_links_in_crowds(crowded, sets)))
+    crowded = open_sets.where(F.col("members") > CROWD)
+    least = crowded.groupBy("signature").agg(F.min("key").alias("b"))
+    tied = crowded.join(least, "signature").select(F.col("key").alias("a"), "b").distinct()
+    labels = connected_components(links.unionByName(_links_in_crowds(pairs.unionByName(tied), sets)))
 
     placed = labelled(rows)
     ids = placed.where("key is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
