@@ -204,6 +204,7 @@ def _hash_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     one = wanted.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     rows = documents.select("doc_id", "text").join(
         one.select(F.col("doc_id").alias("d"), F.col("key").alias("k")), F.col("doc_id").eqNullSafe(F.col("d")))
+    hashed = hashed.asNondeterministic()  # else the test of its result is moved below the join, over all texts
     return (rows.select("k", hashed("text").alias("h")).where("k = h.key").select("h.key", "h.hashes")
             .dropDuplicates(["key"]))
 

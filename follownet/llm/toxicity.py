@@ -36,6 +36,7 @@ LONGEST_WINDOW = 32
 CACHED_WORDS = 400_000
 LEVEL = 19
 FRAME_BYTES = 8  # most that a frame adds to text that it cannot shrink
+SHORTEST = 50  # distinct words; a shorter text is no more suspect than one of this length
 LEAST_GAIN = 3  # smaller gains are noise
 LEAST_DOCUMENTS = 2  # toxic documents that a word of the toxic training text is in
 
@@ -103,7 +104,7 @@ class WindowMeter:
         tokens = set((text or "").lower().split())
         gains = sorted((g for g in map(self.gain, tokens) if g > LEAST_GAIN), reverse=True)
         top = (gains + [0, 0, 0])[:3]
-        return [*top, np.log1p(sum(g >= 6 for g in gains)), np.log1p(len(tokens))]
+        return [*top, np.log1p(sum(g >= 6 for g in gains)), np.log1p(max(len(tokens), SHORTEST))]
 
 
 @lru_cache(maxsize=2)
