@@ -4,22 +4,19 @@ Distinct users use HyperLogLog++ (``approx_count_distinct``) and degree
 quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``): both
 are fixed-size partial aggregates merged across tasks.  Heavy hitters use a
 partial count per task, which is exact and already bounded by the number of
-distinct accounts.  The triangle estimate counts the triangles of a
-colour-sparsified graph (Pagh and Tsourakakis, "Colorful triangle counting
-and a MapReduce implementation", IPL 2012): every user gets one of
-``colors`` colours by hash, only edges whose ends share a colour are kept,
-and each surviving triangle stands for ``colors ** 2`` triangles.
+distinct accounts.  The triangle estimate draws a fixed number of
+wedges and looks up which of them an edge closes.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from follownet.operators.degrees import degree_counts
-from follownet.operators.triangles import triangle_count
+from follownet.operators.edges import drop_self_loops
+from follownet.operators.triangles import oriented_edges
+from follownet.session import materialize
 
 
 def approx_distinct_users(edges: DataFrame, rsd: float = 0.01, by: str = "src") -> DataFrame:
@@ -44,38 +41,39 @@ def approx_top_followed(edges: DataFrame, n: int = 100) -> DataFrame:
             .select("id", F.col("degree").cast("double").alias("estimate")))
 
 
-# Edges kept per colour class when the colour count is chosen from the data.
-TARGET_SAMPLED_EDGES = 20_000_000
-
-
-def triangle_colors(edges: DataFrame, target_edges: int = TARGET_SAMPLED_EDGES) -> int:
-    """Colours needed so that about ``target_edges`` edges survive sparsification.
-
-    Graphs with fewer edges than the target get one colour (an exact
-    count); with c colours about m/c edges survive and each surviving
-    triangle stands for c**2, so the estimate keeps millions of triangles
-    behind it on any graph large enough to need sampling.
-    """
-    m = edges.count()
-    return max(1, math.ceil(m / max(1, target_edges)))
+# Wedges drawn for a triangle estimate, whatever the size of the graph.
+SAMPLED_WEDGES = 1_000_000
 
 
-def approx_triangle_count(edges: DataFrame, colors: int | None = None, seed: int = 7) -> DataFrame:
+def approx_triangle_count(edges: DataFrame, wedges: int = SAMPLED_WEDGES, seed: int = 7) -> DataFrame:
     """One row ``estimate`` of the undirected triangle count.
 
-    ``colors = 1`` keeps every edge and is exact; c colours keep about 1/c of
-    the edges and 1/c**2 of the triangles.  By default the count of colours
-    follows the edge count (:func:`triangle_colors`).
+    With edges oriented from lower to higher ``(degree, id)``, each triangle is
+    exactly one closed pair of a user's out-neighbours.  About ``wedges`` such
+    pairs are drawn, spread over users in proportion to how many they have, and
+    the share that an edge closes is scaled to all pairs.  The error depends on
+    that share and on ``wedges``, not on the size of the graph.
     """
-    if colors is None:
-        colors = triangle_colors(edges)
-    if colors < 1:
-        raise ValueError("colors must be at least 1")
-    if colors == 1:
-        kept = edges
-    else:
-        def colour(c):
-            return F.pmod(F.xxhash64(F.col(c), F.lit(seed)), F.lit(colors))
-        kept = edges.where(colour("src") == colour("dst"))
-    count = triangle_count(kept, directed=False)
-    return count.select((F.col("n_triangles") * F.lit(float(colors * colors))).alias("estimate"))
+    spark = edges.sparkSession
+    oriented = materialize(oriented_edges(drop_self_loops(edges.select("src", "dst"))).select("x", "y", "ry"))
+    centres = (oriented.groupBy("x").agg(F.count(F.lit(1)).alias("d")).where("d > 1")
+               .withColumn("pairs", F.expr("d * (d - 1) div 2")))
+    total = centres.agg(F.sum("pairs")).first()[0]
+    if not total:
+        return spark.range(1).select(F.lit(0.0).alias("estimate"))
+
+    def uniform(*of: str):
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(F.lit(c) if c.isdigit() else F.col(c) for c in of)), 11) / float(1 << 53)
+
+    draws = F.floor(F.col("pairs") * (wedges / total) + uniform("x"))
+    drawn = (centres.withColumn("draws", draws).where("draws > 0")
+             .select("x", "d", F.explode(F.sequence(F.lit(1).cast("long"), "draws")).alias("draw"))
+             .select("x", F.floor(uniform("x", "draw", "1") * F.col("d")).alias("i"),
+                     F.floor(uniform("x", "draw", "2") * (F.col("d") - 1)).alias("j"))
+             .withColumn("j", F.when(F.col("j") >= F.col("i"), F.col("j") + 1).otherwise(F.col("j")))
+             .select("x", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")))
+    placed = oriented.select("x", "y", (F.row_number().over(Window.partitionBy("x").orderBy("ry")) - 1).cast("long").alias("place"))
+    ends = (drawn.join(placed.select("x", F.col("place").alias("i"), F.col("y").alias("u")), ["x", "i"])
+            .join(placed.select("x", F.col("place").alias("j"), F.col("y").alias("v")), ["x", "j"]))
+    closed = ends.join(oriented.select(F.col("x").alias("u"), F.col("y").alias("v")), ["u", "v"])
+    return closed.agg((F.count(F.lit(1)) * (total / wedges)).cast("double").alias("estimate"))

@@ -20,7 +20,7 @@ EVENT_COLUMNS = ["event_id", "src", "dst", "action", "event_time", "ingest_time"
 
 def normalized_action(col: str = "action") -> Column:
     """``follow`` / ``unfollow`` after trimming and lower-casing; null otherwise."""
-    a = F.lower(F.trim(F.col(col)))
+    a = F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
     return F.when(a.isin("follow", "unfollow"), a)
 
 

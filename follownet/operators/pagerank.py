@@ -201,5 +201,10 @@ def rank_mass(edges: DataFrame, iterations: int = 10, sink: int = 0, run_dir: st
 
 
 def top_ranks(ranks: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` highest ranks, ties by id (a distributed top-k)."""
-    return ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(n)
+    """The ``n`` highest ranks, ties by id (a distributed top-k).
+
+    Ranks that agree in twelve significant digits are ties: sums in another
+    order differ in the last digits.
+    """
+    digits = F.format_string("%.11e", F.col("rank")).cast("double")
+    return ranks.orderBy(digits.desc(), F.col("id").asc()).limit(n)

@@ -150,14 +150,18 @@ def test_two_hop_reach_and_mutual(spark, seed):
     assert set(rows(E.mutual_follows(edges(spark, pairs)))) == mutual
 
 
-def test_triangle_estimate_is_exact_below_the_target_and_close_above(spark):
+@pytest.mark.parametrize("seed", SEEDS[:2])
+def test_triangle_estimate_is_close_for_any_draw(spark, seed):
     pairs = random_pairs(9, n=40, m=600)
-    e = edges(spark, pairs)
     exact = len(undirected_triangles(pairs))
-    assert approx.approx_triangle_count(e).first()[0] == exact
-    assert approx.triangle_colors(e, target_edges=100) > 1
-    est = approx.approx_triangle_count(e, colors=1).first()[0]
-    assert est == exact
+    est = approx.approx_triangle_count(edges(spark, pairs), wedges=200_000, seed=seed).first()[0]
+    assert est != exact and abs(est - exact) <= 0.02 * exact
+    assert approx.approx_triangle_count(edges(spark, [(1, 2), (2, 2)])).first()[0] == 0
+
+
+def test_near_equal_ranks_are_ties(spark):
+    ranks = spark.createDataFrame([(5, 0.1 + 0.2), (3, 0.3), (9, 0.4), (1, 0.2999)], "id long, rank double")
+    assert [r.id for r in pagerank.top_ranks(ranks, 3).collect()] == [9, 3, 5]
 
 
 def test_triangle_estimate_on_stored_edges(spark, small_dir):
