@@ -31,7 +31,8 @@ from follownet.session import new_run_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK = 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
+PIECE_CHARS = 1_000_000  # texts are split into words this many characters at a time
 LONGEST_CACHED = 40
 OTHER_SPACE = re.compile(r"[^\S \n]")
 WORD_START = re.compile(r" (?=\S)")
@@ -124,21 +125,30 @@ class WordTokenizer:
         wide = "  " in text or "\n " in text or text.endswith(" ") or OTHER_SPACE.search(text)
         return WORD_START.split(text) if wide else text.split(" ")
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; new words of all texts are encoded in one go."""
+    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text in turn, holding the words of few texts at a time."""
+        piece, size = [], 0
+        for text in texts:
+            piece.append(text)
+            size += len(text)
+            if size >= PIECE_CHARS:
+                yield from self._piece_ids(piece)
+                piece, size = [], 0
+        if piece:
+            yield from self._piece_ids(piece)
+
+    def _piece_ids(self, texts: list[str]) -> list[np.ndarray]:
         split = [self._split(t) for t in texts]
         firsts = self._encode([words[0] for words in split])
         rests = [words[1:] for words in split]
         known = self._known
         new = list(set().union(*rests).difference(known))
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list(set().union(*rests))
+        full = len(known) >= CACHED_WORDS
         known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
         found = [np.frombuffer(b"".join([first, *map(known.__getitem__, rest)]), dtype="<u4")
                  for first, rest in zip(firsts, rests, strict=True)]
         for word in new:
-            if len(word) > LONGEST_CACHED:
+            if full or len(word) > LONGEST_CACHED:
                 del known[word]
         return found
 
@@ -160,10 +170,12 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words, total = tokenizer(tokenizer_path), 0
         for texts in batches:
-            ids = [np.append(i, np.uint32(end_id)) for i in words.ids([t or "" for t in texts])]
-            counts = np.array([len(i) for i in ids], dtype="int64")
+            codes, counts = [], np.zeros(len(texts), dtype="int64")
+            for at, ids in enumerate(words.ids([t or "" for t in texts])):
+                codes.append(encode_ids(np.append(ids, np.uint32(end_id))))
+                counts[at] = len(ids) + 1
             ends = total + np.cumsum(counts)
-            yield pd.DataFrame({"codes": [encode_ids(i) for i in ids], "n_tokens": counts, "before": ends - counts})
+            yield pd.DataFrame({"codes": codes, "n_tokens": counts, "before": ends - counts})
             total = int(ends[-1]) if len(ends) else total
 
     (documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
