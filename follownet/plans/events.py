@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from follownet.operators import events as ev
-from follownet.session import is_complete, new_run_dir
+from follownet.session import materialize, new_run_dir
 from follownet.sources.tables import read_edges_table, read_events_table
 
-DEFAULT_SHARDS = 64
+PAIRS_PER_SHARD = 1_000_000
+TABLE_SCHEMA = ("src long, dst long, present boolean, from_events boolean, event_time timestamp, event_id long, "
+                "shards long, shard int")
 
 _DEDUP = """(SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY ingest_time) AS rn FROM follow_events) t
@@ -49,49 +51,59 @@ FROM {_KEPT} k GROUP BY 1, 2
 """
 
 
-def shard_of(num_shards: int):
-    return F.pmod(F.xxhash64(F.col("src"), F.col("dst")), F.lit(num_shards)).cast("int")
+def _write_shards(pairs: DataFrame, path: str) -> None:
+    """Replace the shards that ``pairs`` has rows of; each is written by one task."""
+    shard = F.pmod(F.xxhash64("src", "dst"), F.col("shards")).cast("int")
+    (pairs.withColumn("shard", shard).repartition("shard")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path))
 
 
-def create_edge_table(edges: DataFrame, path: str, num_shards: int = DEFAULT_SHARDS) -> None:
-    """Store the distinct ``(src, dst)`` pairs as a sharded follow table."""
-    table = edges.select("src", "dst").distinct().withColumn("from_events", F.lit(False))
-    (table.withColumn("shard", shard_of(num_shards))
-          .write.mode("overwrite").partitionBy("shard").parquet(path))
+def create_edge_table(edges: DataFrame, path: str, pairs_per_shard: int = PAIRS_PER_SHARD) -> None:
+    """Store the distinct ``(src, dst)`` pairs as a sharded follow table.
+
+    The number of shards follows from the number of edges and is stored with
+    every row, so later merges use the same one.
+    """
+    shards = edges.count() // pairs_per_shard + 1
+    _write_shards(edges.select(
+        "src", "dst", F.lit(True).alias("present"), F.lit(False).alias("from_events"),
+        F.lit(None).cast("timestamp").alias("event_time"), F.lit(None).cast("long").alias("event_id"),
+        F.lit(shards).cast("long").alias("shards")).distinct(), path)
 
 
-def merge_events_into_table(spark: SparkSession, path: str, events: DataFrame,
-                            num_shards: int = DEFAULT_SHARDS) -> None:
+def merge_events_into_table(spark: SparkSession, path: str, events: DataFrame) -> None:
     """Upsert follow/unfollow events into the sharded table at ``path`` in place.
 
-    Repeated deliveries are dropped, each pair takes its last event's verdict
-    and untouched shards are not rewritten.
+    A pair keeps the event that decided it, also when that was an unfollow, so
+    an older event that arrives in a later batch does not override a newer one.
+    Shards without events are not rewritten.
     """
-    state = ev.latest_pair_state(events).withColumn("shard", shard_of(num_shards))
-    touched = state.select("shard").distinct()
-    current = spark.read.parquet(path).join(touched, "shard", "left_semi")
-    merged = ev.merge_follow_state(current.drop("shard"), state.drop("shard"))
-    # The touched shards are read and replaced in one job: materialise the
-    # merged rows first so the overwrite never reads files it is deleting.
-    staged = merged.withColumn("shard", shard_of(num_shards)).checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("shard").parquet(path))
-    empty_shards = touched.join(staged.select("shard").distinct(), "shard", "left_anti").collect()
-    if empty_shards:
-        schema = "src long, dst long, from_events boolean"
-        for row in empty_shards:
-            blank = spark.createDataFrame([], schema).withColumn("shard", F.lit(int(row["shard"])))
-            (blank.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("shard").parquet(path))
+    table = spark.read.schema(TABLE_SCHEMA).parquet(path)
+    first = table.select("shards").first()
+    shards = first["shards"] if first else 1
+    decided = ev.latest_pair_state(events).select(
+        "src", "dst", F.col("following").alias("present"), F.lit(True).alias("from_events"),
+        F.col("updated_at").alias("event_time"), "event_id", F.lit(shards).cast("long").alias("shards"))
+    decided = materialize(decided.withColumn("shard", F.pmod(F.xxhash64("src", "dst"), "shards").cast("int")))
+    current = table.join(decided.select("shard").distinct(), "shard", "left_semi")
+    verdict = F.max(F.struct("from_events", "event_time", "event_id", "present")).alias("last")
+    merged = current.unionByName(decided).groupBy("src", "dst", "shards").agg(verdict).select(
+        "src", "dst", "last.*", "shards")
+    # Stored first, so that the overwrite never reads files it replaces.
+    _write_shards(materialize(merged), path)
+
+
+def read_follow_table(spark: SparkSession, path: str) -> DataFrame:
+    """``(src, dst, from_events)`` of the pairs that follow now."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(path).where("present").select("src", "dst", "from_events")
 
 
 def follow_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who follows whom after the event week, via an in-place sharded upsert."""
     path = new_run_dir(spark, "follow-table")
-    if not is_complete(spark, path):
-        create_edge_table(read_edges_table(spark, tables_dir, False), path)
+    create_edge_table(read_edges_table(spark, tables_dir, False), path)
     merge_events_into_table(spark, path, read_events_table(spark, tables_dir))
-    return spark.read.parquet(path).select("src", "dst", "from_events")
+    return read_follow_table(spark, path)
 
 
 FOLLOW_EVENT_MERGE_SQL = f"""

@@ -18,6 +18,7 @@ from follownet.functions.parsing import (
     line_tokens,
     strict_long,
 )
+from follownet.session import fs_and_path
 
 EDGE_PREFIX = "edges/"
 NODE_PREFIX = "nodes/"
@@ -34,11 +35,13 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], root: str | Non
     stored line tables.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.option("lineSep", "\n").text(paths)
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths)
     file_col = F.col("_metadata.file_path")
     if root is not None:
-        prefix = root.rstrip("/") + "/"
-        file_col = F.when(file_col.startswith(prefix), F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")).otherwise(file_col)
+        fs, path = fs_and_path(spark, root)
+        prefix = fs.makeQualified(path).toUri().getRawPath().rstrip("/") + "/"
+        inside = F.regexp_replace(file_col, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")  # without scheme and host
+        file_col = F.when(inside.startswith(prefix), F.substring(inside, len(prefix) + 1, 2**31 - 1)).otherwise(file_col)
     return df.select(file_col.alias("file"),
                      F.monotonically_increasing_id().alias("line_no"),
                      F.col("value").alias("line"))

@@ -9,7 +9,7 @@ replayed micro-batch harmless:
 * live counts and follow state write one partial result per micro-batch
   into a ``batch_id=N`` partition, replacing it if the batch is replayed,
   and readers finish the merge with an associative aggregate (a sum of
-  counts, a maximum of ``(event_time, event_id)``), so a restart never
+  counts, the earliest copy of each event), so a restart never
   double counts and the result does not depend on how rows were batched.
 
 ``trigger="available"`` processes what is there and stops (backfills and
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from follownet.operators.events import normalized_action
+from follownet.operators.events import dedup_events, latest_pair_state, normalized_action
 from follownet.session import fs_and_path, new_run_dir
 from follownet.sources import lines as L
-from follownet.sources.tables import table_path
+from follownet.sources.tables import FOLLOW_EDGES, FOLLOW_EVENTS, RAW_LINES, table_path
 
 RAW_LINES_SCHEMA = "file string, line_no long, line string"
 EDGES_SCHEMA = "edge_id long, src long, dst long, followed_at timestamp"
@@ -45,6 +45,15 @@ def read_stream(spark: SparkSession, folder: str, schema: str, glob: str | None
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """A stored table as a file stream, whether it is one file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    fs, found = fs_and_path(spark, path)
+    if fs.getFileStatus(found).isDirectory():
+        return read_stream(spark, path, schema)
+    return read_stream(spark, tables_dir, schema, glob=found.getName())
+
+
 def _trigger(writer, trigger: str):
     if trigger == "available":
         return writer.trigger(availableNow=True)
@@ -79,7 +88,7 @@ def start_edge_ingest(lines: DataFrame, out_dir: str, trigger: str = "available"
 def streaming_edge_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored raw lines into an edge table and a quarantine table."""
     out_dir = new_run_dir(spark, "edge-ingest")
-    lines = read_stream(spark, tables_dir, RAW_LINES_SCHEMA, glob=table_path("", "raw_lines").lstrip("/"))
+    lines = stream_table(spark, tables_dir, RAW_LINES, RAW_LINES_SCHEMA)
     start_edge_ingest(lines, out_dir)
     return spark.read.parquet(f"{out_dir}/edges")
 
@@ -166,7 +175,7 @@ def read_follower_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-degree per user kept up to date from the edge export as a stream."""
     out_dir = new_run_dir(spark, "live-degrees")
-    edges = read_stream(spark, tables_dir, EDGES_SCHEMA, glob="follow_edges.parquet")
+    edges = stream_table(spark, tables_dir, FOLLOW_EDGES, EDGES_SCHEMA)
     start_follower_counts(edges, out_dir)
     return read_follower_counts(spark, out_dir)
 
@@ -174,24 +183,17 @@ def streaming_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- follow state
 
 def start_follow_state(events: DataFrame, out_dir: str, trigger: str = "available") -> StreamingQuery:
-    """Maintain each pair's last recognised event under ``out_dir/partials``.
-
-    Redeliveries are removed inside each micro-batch, and a copy that comes
-    back in a later batch changes nothing: a pair's state is the maximum of
-    ``(event_time, event_id, is_follow)`` over all partials, and a repeated
-    event adds an equal element.  No event is ever dropped for being late,
-    and no streaming state grows with the number of event ids seen, so the
-    result is the same for any arrival order or batching.
+    """Keep the earliest-ingested copy of each event under ``out_dir/partials``.
+
+    Copies of one event may differ and arrive in separate batches, so which
+    one counts is settled when the partials are merged.  No event is ever
+    dropped for being late: the result is the same for any arrival order or
+    batching.  The events seen lie in files, not in streaming state.
     """
     target = f"{out_dir}/partials"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = (batch.dropDuplicates(["event_id"])
-                .withColumn("act", normalized_action()).where(F.col("act").isNotNull()))
-        last = (kept.groupBy("src", "dst")
-                .agg(F.max(F.struct("event_time", "event_id", (F.col("act") == "follow").alias("is_follow")))
-                     .alias("last")))
-        _write_partial(last, target, batch_id)
+        _write_partial(dedup_events(batch), target, batch_id)
 
     writer = (events.writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", f"{out_dir}/_checkpoints/state"))
@@ -200,26 +202,20 @@ def start_follow_state(events: DataFrame, out_dir: str, trigger: str = "availabl
     return query
 
 
-def _merge_state(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("src", "dst").agg(F.max("last").alias("last"))
-
-
 def compact_follow_state(spark: SparkSession, out_dir: str) -> int:
-    return _compact(spark, out_dir, _merge_state)
+    return _compact(spark, out_dir, dedup_events)
 
 
 def read_follow_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current ``(src, dst, following, updated_at)`` from the newest snapshot and later partials."""
     parts, _ = _current_parts(spark, out_dir)
-    last = _merge_state(parts)
-    return last.select("src", "dst", F.col("last.is_follow").alias("following"),
-                       F.col("last.event_time").alias("updated_at"))
+    return latest_pair_state(parts).select("src", "dst", "following", "updated_at")
 
 
 def streaming_follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current follow state of every pair touched by the event stream."""
     out_dir = new_run_dir(spark, "follow-state")
-    events = read_stream(spark, tables_dir, EVENTS_SCHEMA, glob="follow_events.parquet")
+    events = stream_table(spark, tables_dir, FOLLOW_EVENTS, EVENTS_SCHEMA)
     start_follow_state(events, out_dir)
     return read_follow_state(spark, out_dir)
 
@@ -251,7 +247,7 @@ def start_hourly_follows(events: DataFrame, out_dir: str, trigger: str = "availa
 def hourly_follows_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finalised hourly follow counts per account from the event stream."""
     out_dir = new_run_dir(spark, "hourly-follows")
-    events = read_stream(spark, tables_dir, EVENTS_SCHEMA, glob="follow_events.parquet")
+    events = stream_table(spark, tables_dir, FOLLOW_EVENTS, EVENTS_SCHEMA)
     start_hourly_follows(events, out_dir)
     return spark.read.schema("dst long, window_start timestamp, window_end timestamp, follows long") \
         .parquet(f"{out_dir}/hourly")

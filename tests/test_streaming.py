@@ -120,3 +120,21 @@ def test_compaction_between_arrivals_changes_nothing(spark, small_dir, scratch):
     assert got == rows(ev.latest_pair_state(events), "src", "dst", "following", "updated_at")
     got = rows(S.read_follower_counts(spark, f"{scratch}/counts"))
     assert got == rows(degrees.degree_counts(read_edges_table(spark, small_dir, False)))
+
+
+def test_stored_tables_may_be_folders_of_part_files(spark, small_dir, scratch):
+    for name in ("raw_lines", "follow_edges", "follow_events"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (S.streaming_edge_ingest, S.streaming_follower_counts, S.streaming_follow_state):
+        assert rows(job(spark, scratch)) == rows(job(spark, small_dir))
+    assert S.hourly_follows_watermarked(spark, scratch).count() > 0
+
+
+def test_follow_state_takes_the_earliest_copy_of_an_event(spark, scratch):
+    # Made-up events: the first copy of event 2 is a block, its later copy a follow.
+    base = "SELECT {}L event_id, 1L src, 2L dst, '{}' action, timestamp'2020-06-01 0{}:00:00' event_time, " \
+           "timestamp'2020-06-01 1{}:00:00' ingest_time"
+    for values in ((2, "follow", 2, 5), (1, "unfollow", 1, 1), (2, "block", 2, 2)):
+        spark.sql(base.format(*values)).write.mode("append").parquet(f"{scratch}/inbox")
+        S.start_follow_state(S.read_stream(spark, f"{scratch}/inbox", S.EVENTS_SCHEMA), f"{scratch}/out")
+    assert rows(S.read_follow_state(spark, f"{scratch}/out"), "src", "dst", "following") == [(1, 2, False)]
