@@ -3,7 +3,7 @@
 import os
 
 from follownet.operators.kmeans import ClusteringRun
-from follownet.operators.paths import shortest_distances
+from follownet.operators.paths import first_sources, shortest_distances, simple_paths
 from follownet.plans import events, jobs
 from follownet.sources.lines import read_text_lines
 
@@ -57,3 +57,13 @@ def test_follower_counts_from_text_files(spark, scratch):
     assert {r.file for r in lines.select("file").collect()} == {"edges/a.csv", "nodes/n.txt"}
     assert rows(jobs.run_follower_count_job(lines, f"{scratch}/out")) == [(1, 2), (2, 0)]
     assert rows(spark.read.parquet(f"{scratch}/out/quarantine"), "line") == [("bad",)]
+
+
+def test_searches_from_the_first_sources_find_the_first_rows(spark):
+    graph = edges(spark, [(0, 0), (1, 2), (2, 3), (3, 1), (3, 4), (5, 1)])
+    starts = first_sources(graph, 2)
+    assert rows(starts) == [(1,), (2,)]
+    everything = rows(shortest_distances(graph))
+    assert rows(shortest_distances(graph, starts=starts)) == [r for r in everything if r[0] <= 2]
+    everything = rows(simple_paths(graph, 3))
+    assert rows(simple_paths(graph, 3, starts=starts)) == [r for r in everything if r[0] <= 2]
