@@ -23,18 +23,22 @@ FEATURES = ("length", "digits", "runs", "distinct", "covered", "example_path", "
 
 
 def candidates(documents: DataFrame, path: str) -> DataFrame:
-    """Key-like words of every whole text: ``(doc_id, path, at, candidate, before)``.
+    """Key-like runs of every whole text: ``(doc_id, path, at, run, candidate, before)``.
 
-    ``at`` is the word's number in the text and ``before`` the three words that
-    precede it.  Null and empty texts have none; repeated rows repeat theirs.
+    ``at`` is the word's number in the text, ``run`` the candidate's number in
+    the word, since a URL or a line of JSON can hold several, and ``before`` the
+    three words that precede the word.  Null and empty texts have none; repeated
+    rows repeat theirs.
     """
     words = F.split(F.coalesce("text", F.lit("")), r"\s+")
     long = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
                     lambda w: (F.char_length(w["word"]) >= LEAST_CHARACTERS) & w["word"].rlike(CANDIDATE))
     found = F.transform(long, lambda w: F.struct(
-        w["at"].alias("at"), F.regexp_substr(w["word"], F.lit(CANDIDATE)).alias("candidate"),
+        w["at"].alias("at"), F.regexp_extract_all(w["word"], F.lit(CANDIDATE), F.lit(0)).alias("runs"),
         F.array_join(F.slice(words, F.greatest(w["at"] - 2, F.lit(1)), F.least(w["at"], F.lit(3))), " ").alias("before")))
-    return documents.select("doc_id", F.col(path).alias("path"), F.explode(found).alias("f")).select("doc_id", "path", "f.*")
+    return (documents.select("doc_id", F.col(path).alias("path"), F.explode(found).alias("f"))
+            .select("doc_id", "path", "f.at", "f.before", F.posexplode("f.runs").alias("run", "candidate"))
+            .select("doc_id", "path", "at", "run", "candidate", "before"))
 
 
 def common_words(documents: DataFrame, rows: int = 2000) -> list[str]:
@@ -71,9 +75,9 @@ def train_forest(findings: DataFrame, dictionary: list[str]) -> PipelineModel:
 
 
 def scan_secrets(documents: DataFrame, findings: DataFrame, path: str = "source") -> DataFrame:
-    """All candidates with the forest's probability that they are secrets: ``(doc_id, at, candidate, score, secret)``."""
+    """All candidates with the forest's probability that they are secrets: ``(doc_id, at, run, candidate, score, secret)``."""
     dictionary = common_words(documents)
     forest = train_forest(findings, dictionary)
     scored = forest.transform(with_features(candidates(documents, path), dictionary))
     score = F.element_at(vector_to_array("probability"), 2)
-    return scored.select("doc_id", "at", "candidate", score.alias("score"), (score >= 0.5).alias("secret"))
+    return scored.select("doc_id", "at", "run", "candidate", score.alias("score"), (score >= 0.5).alias("secret"))

@@ -176,3 +176,12 @@ def test_secret_scan_drops_false_positives(spark):
     texts = [f"my token = {digest[0]}", f"an example digest {digest[1]}", None, "", LONG]
     got = {r.doc_id: r.secret for r in secret_scan.scan_secrets(docs(spark, texts), findings).collect()}
     assert got == {0: True, 1: False}
+
+
+def test_every_key_like_run_of_a_word_is_a_candidate(spark):
+    # Made-up keys.
+    first, second = "a1" * 12, "b2" * 12
+    path = "host/long/path/of/twenty/characters"
+    texts = [f'see {{"id":"{first}","key":"{second}"}}', f"{path}?api_key={first} short {second}", None]
+    got = sorted((r.doc_id, r["at"], r.run, r.candidate) for r in secret_scan.candidates(docs(spark, texts), "source").collect())
+    assert got == [(0, 1, 0, first), (0, 1, 1, second), (1, 0, 0, path), (1, 0, 1, first), (1, 2, 0, second)]
