@@ -31,7 +31,8 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-NUMBER_TOKEN = re.compile(r"(?<!\S)[+(]?[0-9][0-9().+-]*(?!\S)")
+NUMBER_TOKEN = re.compile(r"\+?(?:\([0-9]+\)|[0-9])(?:[0-9().+-]*[0-9])?")
+NUMBER_GAP = re.compile(r"\)? \(?")  # what may lie between neighbouring number tokens
 CUES = (re.compile(r"(?i)tel|phone|call|fax|mobile"), re.compile(r"(?i)card|visa|pay"), re.compile(r"(?i)\bip\b|host|server"))
 
 
@@ -72,8 +73,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def segment_features(text: str, before: str) -> np.ndarray:
-    """Features of a whole candidate segment and of the words before it."""
+def segment_features(text: str, before: str, in_word: bool = False) -> np.ndarray:
+    """Features of a whole candidate segment, of the words before it and of whether a letter touches it."""
     digits = digits_of(text)
     n = len(digits)
     groups = re.findall(r"[0-9]+", text)
@@ -82,7 +83,7 @@ def segment_features(text: str, before: str) -> np.ndarray:
         1.0, n < 7, 7 <= n < 9, 9 <= n <= 12, 13 <= n <= 15, 16 <= n <= 19, n > 19,
         16 <= n <= 19 and luhn(digits), len(groups) == 1, len(groups) == 2, 3 <= len(groups) <= 6,
         dots == 3 and len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups),
-        "(" in text or " " in text, "-" in text, text[0] in "+(", max(map(len, groups), default=0) <= 4,
+        "(" in text or " " in text, "-" in text, text[0] in "+(", max(map(len, groups), default=0) <= 4, in_word,
         *(bool(c.search(before)) for c in CUES)], dtype=float)
 
 
@@ -94,7 +95,8 @@ class Stretch:
         before = text[max(0, tokens[0][0] - 24):tokens[0][0]]
         self.cuts = [(i, j) for j in range(1, self.size + 1) for i in range(max(0, j - LONGEST_SEGMENT), j)]
         self.spans = [(tokens[i][0], tokens[j - 1][1]) for i, j in self.cuts]
-        self.features = np.stack([segment_features(text[a:b], before) for a, b in self.spans])
+        self.features = np.stack([
+            segment_features(text[a:b], before, text[a - 1:a].isalpha() or text[b:b + 1].isalpha()) for a, b in self.spans])
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Score of each segment and kind; only single tokens can be none of the kinds."""
@@ -133,7 +135,11 @@ class Stretch:
 
 
 def stretches(text: str, taken: list[tuple[int, int, int]]) -> list[Stretch]:
-    """Stretches of number tokens, one blank apart, that no accepted span touches."""
+    """Stretches of number tokens, one blank apart, that no accepted span touches.
+
+    A token begins and ends with a digit, its plus sign or its own bracket, so
+    commas, quotes and words may touch it without becoming part of it.
+    """
     found: list[list[tuple[int, int]]] = []
     spans = sorted((a, b) for _, a, b in taken)
     at = 0
@@ -143,7 +149,7 @@ def stretches(text: str, taken: list[tuple[int, int, int]]) -> list[Stretch]:
             at += 1
         if at < len(spans) and spans[at][0] < end:
             continue
-        if found and found[-1][-1][1] + 1 == start and text[start - 1] == " " and len(found[-1]) < 64:
+        if found and NUMBER_GAP.fullmatch(text, found[-1][-1][1], start) and len(found[-1]) < 64:
             found[-1].append((start, end))
         else:
             found.append([(start, end)])
@@ -158,8 +164,8 @@ def train(texts: list[str], steps: int = 60) -> np.ndarray:
         for kind, start, end in spans:
             if kind and len(examples) < 3000:
                 span = text[start:end].lstrip("+") if start % 2 else text[start:end]
-                line = f"{text[max(0, start - 24):start]} {span}"
-                tokens = [m.span() for m in re.finditer(r"\S+", line) if m.start() >= len(line) - len(span)]
+                line = text[max(0, start - 24):start] + span + text[end:end + 1]
+                tokens = [m.span() for m in NUMBER_TOKEN.finditer(line, min(start, 24), min(start, 24) + len(span))]
                 if len(tokens) <= LONGEST_SEGMENT:
                     stretch = Stretch(line, tokens)
                     truth = np.zeros((len(stretch.cuts), len(SPLIT_KINDS)))
@@ -170,7 +176,7 @@ def train(texts: list[str], steps: int = 60) -> np.ndarray:
             truth[[j - i == 1 for i, j in stretch.cuts], 0] = 1
             examples.append((stretch, truth))
     examples = examples[:3000]
-    weights = np.zeros((len(SPLIT_KINDS), 19))
+    weights = np.zeros((len(SPLIT_KINDS), segment_features("0", "").size))
     weights[0, 0] = 1.0
     squares = np.full_like(weights, 1e-6)
     for _ in range(steps if examples else 0):

@@ -141,6 +141,17 @@ def test_personal_data_patterns_and_field():
     assert personal_data.stretches("", []) == [] == personal_data.pattern_spans("")
 
 
+def test_numbers_are_found_beside_punctuation():
+    # Made-up numbers.
+    def tokens(text):
+        return [text[slice(*x.spans[-1])] if x.size == 1 else text[x.spans[0][0]:x.spans[-1][1]] for x in personal_data.stretches(text, [])]
+
+    number = "555-234-5678"
+    for text in (f"{number},", f"Tel:{number}", f'"{number}"', f"({number})", f"a;{number}."):
+        assert tokens(text) == [number]
+    assert tokens("call 555 234 5678, or (555) 234 5679;") == ["555 234 5678", "(555) 234 5679"]
+
+
 def test_toxicity_on_held_out_texts():
     # Made-up abuse words among made-up ordinary ones.
     draw, common = random.Random(6), words(9, 400)
