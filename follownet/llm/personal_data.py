@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from follownet.llm.tables import read_documents
 KINDS = ("email", "ip", "card", "phone")
 SPLIT_KINDS = ("none", *KINDS[1:])  # what the field tells apart; an address without its sign is no address
 TRAINING_ROWS = 4000
+TRAINING_EXAMPLES = 3000
 LONGEST_SEGMENT = 5
 MARGIN = 2.0  # how much better than "none" a segment must score
 
@@ -134,7 +136,7 @@ class Stretch:
         return found
 
 
-def stretches(text: str, taken: list[tuple[int, int, int]]) -> list[Stretch]:
+def number_tokens(text: str, taken: list[tuple[int, int, int]]) -> list[list[tuple[int, int]]]:
     """Stretches of number tokens, one blank apart, that no accepted span touches.
 
     A token begins and ends with a digit, its plus sign or its own bracket, so
@@ -153,29 +155,54 @@ def stretches(text: str, taken: list[tuple[int, int, int]]) -> list[Stretch]:
             found[-1].append((start, end))
         else:
             found.append([(start, end)])
-    return [Stretch(text, tokens) for tokens in found if sum(b - a for a, b in tokens) >= 7]
+    return [tokens for tokens in found if sum(b - a for a, b in tokens) >= 7]
+
+
+def stretches(text: str, taken: list[tuple[int, int, int]]) -> list[Stretch]:
+    """All stretches of the text that no accepted span touches, ready to be cut."""
+    return [Stretch(text, tokens) for tokens in number_tokens(text, taken)]
+
+
+def labelled_stretches(text: str) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
+    """Training examples ``(kind, line, tokens)`` of a text: accepted spans, and stretches that are none of the kinds."""
+    spans = pattern_spans(text)
+    for kind, start, end in spans:
+        if kind:
+            span = text[start:end].lstrip("+") if start % 2 else text[start:end]
+            line = text[max(0, start - 24):start] + span + text[end:end + 1]
+            tokens = [m.span() for m in NUMBER_TOKEN.finditer(line, min(start, 24), min(start, 24) + len(span))]
+            if len(tokens) <= LONGEST_SEGMENT:
+                yield kind, line, tokens
+    for tokens in number_tokens(text, spans):
+        at = max(0, tokens[0][0] - 24)
+        yield 0, text[at:tokens[-1][1] + 1], [(a - at, b - at) for a, b in tokens]
 
 
-def train(texts: list[str], steps: int = 60) -> np.ndarray:
-    """Fit the field by gradient ascent on the likelihood of the labelled stretches."""
+def draw_examples(texts: list[str], most: int) -> list[tuple[int, str, list[tuple[int, int]]]]:
+    """At most ``most`` different examples of all texts, in the order of a hash.
+
+    Each kind has an equal share; what a rare kind leaves of its share goes to the others.
+    """
+    found = {(kind, line, tuple(tokens)) for text in texts for kind, line, tokens in labelled_stretches(text)}
+    ranked = sorted(found, key=lambda e: (blake2b(repr(e).encode(), digest_size=8).digest(), e))
+    seen, first, rest = [0] * len(SPLIT_KINDS), [], []
+    for example in ranked:
+        seen[example[0]] += 1
+        (first if seen[example[0]] <= most // len(SPLIT_KINDS) else rest).append(example)
+    return [(kind, line, list(tokens)) for kind, line, tokens in (first + rest)[:most]]
+
+
+def train(texts: list[str], steps: int = 60, most: int = TRAINING_EXAMPLES) -> np.ndarray:
+    """Fit the field by gradient ascent on the likelihood of at most ``most`` labelled stretches of the texts."""
     examples: list[tuple[Stretch, np.ndarray]] = []
-    for text in texts:
-        spans = pattern_spans(text)
-        for kind, start, end in spans:
-            if kind and len(examples) < 3000:
-                span = text[start:end].lstrip("+") if start % 2 else text[start:end]
-                line = text[max(0, start - 24):start] + span + text[end:end + 1]
-                tokens = [m.span() for m in NUMBER_TOKEN.finditer(line, min(start, 24), min(start, 24) + len(span))]
-                if len(tokens) <= LONGEST_SEGMENT:
-                    stretch = Stretch(line, tokens)
-                    truth = np.zeros((len(stretch.cuts), len(SPLIT_KINDS)))
-                    truth[stretch.cuts.index((0, len(tokens))), kind] = 1
-                    examples.append((stretch, truth))
-        for stretch in stretches(text, spans):
-            truth = np.zeros((len(stretch.cuts), len(SPLIT_KINDS)))
+    for kind, line, tokens in draw_examples(texts, most):
+        stretch = Stretch(line, tokens)
+        truth = np.zeros((len(stretch.cuts), len(SPLIT_KINDS)))
+        if kind:
+            truth[stretch.cuts.index((0, len(tokens))), kind] = 1
+        else:
             truth[[j - i == 1 for i, j in stretch.cuts], 0] = 1
-            examples.append((stretch, truth))
-    examples = examples[:3000]
+        examples.append((stretch, truth))
     weights = np.zeros((len(SPLIT_KINDS), segment_features("0", "").size))
     weights[0, 0] = 1.0
     squares = np.full_like(weights, 1e-6)
@@ -216,7 +243,7 @@ def find_personal_data(documents: DataFrame, weights: np.ndarray, output: str =
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every stored document; the field is fitted on at most ``TRAINING_ROWS`` of them."""
+    """Personal data in every stored document; the field is fitted on ``TRAINING_EXAMPLES`` from ``TRAINING_ROWS`` of them, at most."""
     documents = read_documents(spark, tables_dir).select("doc_id", "text")
     ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     sample = (documents.join(F.broadcast(ids), "doc_id").where(F.col("text").rlike("[0-9]{2}"))

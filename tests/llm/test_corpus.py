@@ -152,6 +152,16 @@ def test_numbers_are_found_beside_punctuation():
     assert tokens("call 555 234 5678, or (555) 234 5679;") == ["555 234 5678", "(555) 234 5679"]
 
 
+def test_long_number_list_leaves_room_for_other_examples():
+    # Made-up numbers.
+    numbers = "\n".join(f"1{i:09}" for i in range(5000))
+    calls = [f"call +1 555 {200 + i} {4000 + i} now" for i in range(300)]
+    weights = personal_data.train([numbers, *calls], steps=30)
+    assert [s for x in personal_data.stretches("call 1 555 234 5678 now", []) for s in x.best(weights)] == [(3, 5, 19)]
+    kinds = [kind for kind, *_ in personal_data.draw_examples([numbers, *calls], 1000)]
+    assert len(kinds) == 1000 and kinds.count(3) >= 250
+
+
 def test_toxicity_on_held_out_texts():
     # Made-up abuse words among made-up ordinary ones.
     draw, common = random.Random(6), words(9, 400)
