@@ -1,11 +1,13 @@
 """Personal data found by patterns and by a semi-Markov conditional random field.
 
 Patterns give the certain spans.  What they leave is searched for spans written
-in another way: stretches of neighbouring tokens with digits are cut into
-segments, a linear model scores each whole segment for each kind, and dynamic
-programming over segments of bounded length picks boundaries and kinds together.
-The model learns from the pattern's own finds, with their telling first sign
-removed in half of them, against all other stretches of digits.
+in another way: stretches of neighbouring tokens with digits, and names around
+an "at" or "@" with a dotted name behind it, are cut into segments, a linear
+model scores each whole segment for each kind, and dynamic programming over
+segments of bounded length picks boundaries and kinds together.  The model
+learns from the pattern's own finds, with the telling first sign of numbers
+removed in half of them and the signs of addresses spelled in other ways,
+against all other stretches.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from follownet.llm.tables import read_documents
 
 KINDS = ("email", "ip", "card", "phone")
-SPLIT_KINDS = ("none", *KINDS[1:])  # what the field tells apart; an address without its sign is no address
+SPLIT_KINDS = ("none", "ip", "card", "phone", "email")  # what the field tells apart
 TRAINING_ROWS = 4000
 TRAINING_EXAMPLES = 3000
 LONGEST_SEGMENT = 5
@@ -35,7 +37,12 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER_TOKEN = re.compile(r"\+?(?:\([0-9]+\)|[0-9])(?:[0-9().+-]*[0-9])?")
 NUMBER_GAP = re.compile(r"\)? \(?")  # what may lie between neighbouring number tokens
-CUES = (re.compile(r"(?i)tel|phone|call|fax|mobile"), re.compile(r"(?i)card|visa|pay"), re.compile(r"(?i)\bip\b|host|server"))
+AT = re.compile(r"(?i)(?<=[a-z0-9_])(?:\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|\sat\s|\s?@\s?)(?=[a-z0-9])")
+DOT = r"(?:\.|\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s)"
+DOTTED_NAME = re.compile(rf"(?i)[a-z0-9-]+(?:{DOT}[a-z0-9-]+)+")
+DOT_BEFORE = re.compile(rf"(?i)(?<=[a-z0-9_]){DOT}$")
+SPELLINGS = ((" at ", " dot "), (" @ ", "."), (" [at] ", " [dot] "), ("(at)", "."), ("@", " dot "))
+CUES = (re.compile(r"(?i)mail|contact|write"), re.compile(r"(?i)tel|phone|call|fax|mobile"), re.compile(r"(?i)card|visa|pay"), re.compile(r"(?i)\bip\b|host|server"))
 
 
 def luhn(digits: str) -> bool:
@@ -81,11 +88,15 @@ def segment_features(text: str, before: str, in_word: bool = False) -> np.ndarra
     n = len(digits)
     groups = re.findall(r"[0-9]+", text)
     dots = text.count(".")
+    at = AT.search(text)
+    bare = at is not None and at.group().strip().lower() == "at"
+    spelled = at is not None and re.search(r"(?i)\bdot\b", text[at.end():]) is not None
     return np.array([
         1.0, n < 7, 7 <= n < 9, 9 <= n <= 12, 13 <= n <= 15, 16 <= n <= 19, n > 19,
         16 <= n <= 19 and luhn(digits), len(groups) == 1, len(groups) == 2, 3 <= len(groups) <= 6,
         dots == 3 and len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups),
         "(" in text or " " in text, "-" in text, text[0] in "+(", max(map(len, groups), default=0) <= 4, in_word,
+        at is not None, at is not None and not bare, bare, spelled, bare and not spelled, at is not None and re.search("[0-9._-]", text[:at.start()]) is not None,
         *(bool(c.search(before)) for c in CUES)], dtype=float)
 
 
@@ -136,6 +147,31 @@ class Stretch:
         return found
 
 
+def address_tokens(text: str, taken: list[tuple[int, int, int]]) -> list[list[tuple[int, int]]]:
+    """Name, sign and dotted name of everything that may be a respelled address and that no accepted span touches."""
+    found: list[list[tuple[int, int]]] = []
+    spans = sorted((a, b) for _, a, b in taken)
+    at = end = 0
+    for m in AT.finditer(text):
+        name = DOTTED_NAME.match(text, m.end())
+        if not name:
+            continue
+        start = m.start()
+        while start > end:
+            if text[start - 1] in LOCAL:
+                start -= 1
+            elif dot := DOT_BEFORE.search(text[max(end, start - 10):start]):
+                start -= len(dot.group())
+            else:
+                break
+        while at < len(spans) and spans[at][1] <= start:
+            at += 1
+        if start < m.start() and not (at < len(spans) and spans[at][0] < name.end()):
+            end = name.end()
+            found.append([(start, m.start()), m.span(), name.span()])
+    return found
+
+
 def number_tokens(text: str, taken: list[tuple[int, int, int]]) -> list[list[tuple[int, int]]]:
     """Stretches of number tokens, one blank apart, that no accepted span touches.
 
@@ -159,21 +195,40 @@ def number_tokens(text: str, taken: list[tuple[int, int, int]]) -> list[list[tup
 
 
 def stretches(text: str, taken: list[tuple[int, int, int]]) -> list[Stretch]:
-    """All stretches of the text that no accepted span touches, ready to be cut."""
+    """All stretches of numbers that no accepted span touches, ready to be cut."""
     return [Stretch(text, tokens) for tokens in number_tokens(text, taken)]
 
 
+def field_spans(text: str, taken: list[tuple[int, int, int]], weights: np.ndarray) -> list[tuple[int, int, int]]:
+    """Spans that the field finds besides the accepted ones: addresses first, then numbers outside them."""
+    addresses = [s for tokens in address_tokens(text, taken) for s in Stretch(text, tokens).best(weights)]
+    return addresses + [s for stretch in stretches(text, taken + addresses) for s in stretch.best(weights)]
+
+
+def respelled(text: str, start: int, end: int) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
+    """An accepted address in every other spelling, and the word before it "at" its domain, which is a place."""
+    before, after = text[max(0, start - 24):start], text[end:end + 1]
+    name, domain = text[start:end].split("@")
+    lines = [(SPLIT_KINDS.index("email"), before + name + at + domain.replace(".", dot) + after) for at, dot in SPELLINGS]
+    for kind, line in [*lines, (0, f"{before.rstrip()} at {domain}{after}")]:
+        for tokens in address_tokens(line, [])[-1:]:
+            if not kind or tokens[0][0] == len(before):
+                yield kind, line, tokens
+
+
 def labelled_stretches(text: str) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
     """Training examples ``(kind, line, tokens)`` of a text: accepted spans, and stretches that are none of the kinds."""
     spans = pattern_spans(text)
     for kind, start, end in spans:
-        if kind:
+        if KINDS[kind] == "email":
+            yield from respelled(text, start, end)
+        else:
             span = text[start:end].lstrip("+") if start % 2 else text[start:end]
             line = text[max(0, start - 24):start] + span + text[end:end + 1]
             tokens = [m.span() for m in NUMBER_TOKEN.finditer(line, min(start, 24), min(start, 24) + len(span))]
             if len(tokens) <= LONGEST_SEGMENT:
-                yield kind, line, tokens
-    for tokens in number_tokens(text, spans):
+                yield SPLIT_KINDS.index(KINDS[kind]), line, tokens
+    for tokens in address_tokens(text, spans) + number_tokens(text, spans):
         at = max(0, tokens[0][0] - 24)
         yield 0, text[at:tokens[-1][1] + 1], [(a - at, b - at) for a, b in tokens]
 
@@ -184,12 +239,11 @@ def draw_examples(texts: list[str], most: int) -> list[tuple[int, str, list[tupl
     Each kind has an equal share; what a rare kind leaves of its share goes to the others.
     """
     found = {(kind, line, tuple(tokens)) for text in texts for kind, line, tokens in labelled_stretches(text)}
-    ranked = sorted(found, key=lambda e: (blake2b(repr(e).encode(), digest_size=8).digest(), e))
-    seen, first, rest = [0] * len(SPLIT_KINDS), [], []
-    for example in ranked:
+    seen, turns = [0] * len(SPLIT_KINDS), []
+    for example in sorted(found, key=lambda e: (blake2b(repr(e).encode(), digest_size=8).digest(), e)):
+        turns.append((seen[example[0]], example))
         seen[example[0]] += 1
-        (first if seen[example[0]] <= most // len(SPLIT_KINDS) else rest).append(example)
-    return [(kind, line, list(tokens)) for kind, line, tokens in (first + rest)[:most]]
+    return [(kind, line, list(tokens)) for _, (kind, line, tokens) in sorted(turns, key=lambda t: t[0])[:most]]
 
 
 def train(texts: list[str], steps: int = 60, most: int = TRAINING_EXAMPLES) -> np.ndarray:
@@ -206,12 +260,12 @@ def train(texts: list[str], steps: int = 60, most: int = TRAINING_EXAMPLES) -> n
     weights = np.zeros((len(SPLIT_KINDS), segment_features("0", "").size))
     weights[0, 0] = 1.0
     squares = np.full_like(weights, 1e-6)
-    for _ in range(steps if examples else 0):
+    for step in range(steps if examples else 0):
         slope = -0.5 * weights
         for stretch, truth in examples:
             slope += (truth - stretch.expected(weights)).T @ stretch.features
-        squares += slope ** 2
-        weights = weights + 0.7 * slope / np.sqrt(squares)
+        squares = 0.8 * squares + 0.2 * slope ** 2  # forgets the steep start, which would stall rare features
+        weights = weights + 0.5 * slope / np.sqrt(squares * (1 + step))
     return weights
 
 
@@ -234,7 +288,7 @@ def find_personal_data(documents: DataFrame, weights: np.ndarray, output: str =
             rows = []
             for text in texts:
                 spans = pattern_spans(text or "")
-                more = [s for stretch in stretches(text or "", spans) for s in stretch.best(weights)]
+                more = field_spans(text or "", spans, weights)
                 kinds = [s[0] for s in spans]
                 rows.append((*(kinds.count(k) for k in range(len(KINDS))), describe(spans), describe(spans + more)))
             yield pd.DataFrame(rows, columns=[*fields, "base", "spans"])
@@ -246,7 +300,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every stored document; the field is fitted on ``TRAINING_EXAMPLES`` from ``TRAINING_ROWS`` of them, at most."""
     documents = read_documents(spark, tables_dir).select("doc_id", "text")
     ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    sample = (documents.join(F.broadcast(ids), "doc_id").where(F.col("text").rlike("[0-9]{2}"))
+    sample = (documents.join(F.broadcast(ids), "doc_id").where(F.col("text").rlike("[0-9]{2}|@"))
               .select("text").limit(TRAINING_ROWS).collect())
     found = find_personal_data(documents, train(sorted(r.text for r in sample)))
     return found.select("doc_id", *(f"personal.n_{k}" for k in KINDS),

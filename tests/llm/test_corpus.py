@@ -162,6 +162,17 @@ def test_long_number_list_leaves_room_for_other_examples():
     assert len(kinds) == 1000 and kinds.count(3) >= 250
 
 
+def test_respelled_addresses_are_found():
+    # Made-up addresses.
+    draw = random.Random(8)
+    training = [f"{draw.choice(['mail', 'ask', 'reach', 'see'])} {a}{draw.choice(['', '.b', '7'])}@{b}.example.{draw.choice(['com', 'org'])} now"
+                for a, b in zip(words(1, 300), words(2, 300), strict=True)]
+    weights = personal_data.train(training, steps=40)
+    for address in ("name at example dot com", "name @ example.com", "jo dot name [at] mail [dot] example [dot] com", "name(at)example.com"):
+        assert personal_data.field_spans(f"please ask {address}, or wait", [], weights) == [(0, 11, 11 + len(address))]
+    assert personal_data.field_spans("look at example.com or meet at noon. Then go", [], weights) == []
+
+
 def test_toxicity_on_held_out_texts():
     # Made-up abuse words among made-up ordinary ones.
     draw, common = random.Random(6), words(9, 400)
