@@ -27,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 SPLIT_KINDS = ("none", "ip", "card", "phone", "email")  # what the field tells apart
 TRAINING_ROWS = 4000
 TRAINING_EXAMPLES = 3000
+EXAMPLE_TOKENS = 64  # a longer stretch teaches as several examples
 LONGEST_SEGMENT = 5
 MARGIN = 2.0  # how much better than "none" a segment must score
 
@@ -187,7 +188,7 @@ def number_tokens(text: str, taken: list[tuple[int, int, int]]) -> list[list[tup
             at += 1
         if at < len(spans) and spans[at][0] < end:
             continue
-        if found and NUMBER_GAP.fullmatch(text, found[-1][-1][1], start) and len(found[-1]) < 64:
+        if found and NUMBER_GAP.fullmatch(text, found[-1][-1][1], start):
             found[-1].append((start, end))
         else:
             found.append([(start, end)])
@@ -228,9 +229,11 @@ def labelled_stretches(text: str) -> Iterator[tuple[int, str, list[tuple[int, in
             tokens = [m.span() for m in NUMBER_TOKEN.finditer(line, min(start, 24), min(start, 24) + len(span))]
             if len(tokens) <= LONGEST_SEGMENT:
                 yield SPLIT_KINDS.index(KINDS[kind]), line, tokens
-    for tokens in address_tokens(text, spans) + number_tokens(text, spans):
-        at = max(0, tokens[0][0] - 24)
-        yield 0, text[at:tokens[-1][1] + 1], [(a - at, b - at) for a, b in tokens]
+    for stretch in address_tokens(text, spans) + number_tokens(text, spans):
+        for first in range(0, len(stretch), EXAMPLE_TOKENS):
+            tokens = stretch[first:first + EXAMPLE_TOKENS]
+            at = max(0, tokens[0][0] - 24)
+            yield 0, text[at:tokens[-1][1] + 1], [(a - at, b - at) for a, b in tokens]
 
 
 def draw_examples(texts: list[str], most: int) -> list[tuple[int, str, list[tuple[int, int]]]]:

@@ -162,6 +162,15 @@ def test_long_number_list_leaves_room_for_other_examples():
     assert len(kinds) == 1000 and kinds.count(3) >= 250
 
 
+def test_number_in_a_long_list_is_found_at_every_place():
+    # Made-up numbers; the weights like only what passes a card's check.
+    weights = np.zeros((len(personal_data.SPLIT_KINDS), personal_data.segment_features("0", "").size))
+    weights[2, [0, 7]] = -5, 9
+    for ahead in (0, 61, 62, 63, 64, 200):
+        text = "55555555 " * ahead + "4111 1111 1111 1111" + " 55555555" * 100
+        assert personal_data.field_spans(text, [], weights) == [(2, 9 * ahead, 9 * ahead + 19)]
+
+
 def test_respelled_addresses_are_found():
     # Made-up addresses.
     draw = random.Random(8)
