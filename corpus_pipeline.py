@@ -22,10 +22,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-equal texts: the one with the smallest id."""
-    groups = ngram_jaccard.near_duplicates(docs)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Exactly one row of each group of near-equal texts: the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by their id and text
+    together, and equal rows by their other columns.  Texts without words are
+    in no group and all stay.
+    """
+    row_key = F.xxhash64("doc_id", "text")
+    members = (ngram_jaccard.near_duplicates(docs.select(row_key.alias("doc_id"), "text")).where("n_shingles > 0")
+               .groupBy(F.col("doc_id").alias("row_key")).agg(F.first("component_id").alias("component"), F.count("*").alias("n_rows")))
+    members = stored(members.join(docs.groupBy(row_key.alias("row_key")).agg(F.min("doc_id").alias("doc_id")), "row_key"),
+                     "near-duplicate-rows")
+    best = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"].alias("row_key"))
+    repeated = members.where("n_rows > 1").join(best, "row_key", "left_semi").select("row_key")
+    extra = members.join(best, "row_key", "left_anti").select("row_key")
+    rows = docs.withColumn("row_key", row_key)
+    single = rows.join(extra.unionByName(repeated), "row_key", "left_anti").select(*docs.columns)
+    first = rows.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.unionByName(first.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from follownet.llm import (decontamination, line_dedup, ngram_jaccard, personal_data, quality_rules, secret_scan,
                            source_mix, token_store, topk_search, toxicity)
 
@@ -49,6 +50,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(words(seed, 30)) for seed in range(20, 24))
+    rows = [(None, a), (None, a), (1, b), (1, b), (2, b), (None, b), (3, c), (4, c), (4, d), (None, None), (5, ""), (5, "")]
+    table = spark.createDataFrame([(*r, f"s{i}") for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    got = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    want = [(None, a, "s0"), (1, b, "s2"), (3, c, "s6"), (4, d, "s8"), (None, None, "s9"), (5, "", "s10"), (5, "", "s11")]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_crowd_of_similar_sets_is_linked_as_pairs_are():
     import pandas as pd
     base = np.arange(100, dtype=np.uint64)
