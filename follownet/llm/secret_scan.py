@@ -41,10 +41,9 @@ def candidates(documents: DataFrame, path: str) -> DataFrame:
             .select("doc_id", "path", "at", "run", "candidate", "before"))
 
 
-def common_words(documents: DataFrame, rows: int = 2000) -> list[str]:
-    """The most frequent words of 3 to 8 letters in at most ``rows`` documents."""
-    sample = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    words = sample.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where(F.col("word").rlike("^[a-z]{3,8}$"))
+def common_words(documents: DataFrame) -> list[str]:
+    """The ``DICTIONARY_WORDS`` most frequent words of 3 to 8 letters in all documents."""
+    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where(F.col("word").rlike("^[a-z]{3,8}$"))
     return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 
 

@@ -236,3 +236,8 @@ def test_every_key_like_run_of_a_word_is_a_candidate(spark):
     texts = [f'see {{"id":"{first}","key":"{second}"}}', f"{path}?api_key={first} short {second}", None]
     got = sorted((r.doc_id, r["at"], r.run, r.candidate) for r in secret_scan.candidates(docs(spark, texts), "source").collect())
     assert got == [(0, 1, 0, first), (0, 1, 1, second), (1, 0, 0, path), (1, 0, 1, first), (1, 2, 0, second)]
+
+
+def test_common_words_are_counted_over_all_documents(spark):
+    rare = sorted(set(words(30, 140)))
+    assert sorted(secret_scan.common_words(docs(spark, [None] * 2500 + rare))) == rare
