@@ -3,192 +3,172 @@
 With ``in(v)`` the rank that v's followers send it (each sends its rank
 divided by its out-degree along every edge row), one round is::
 
-    in(sink) = total rank of users with no out-edge
+    in(sink) = rank sent along edges into the sink, plus that of users with no out-edge
     rank'(sink) = in(sink)
     rank'(v)    = in(v) + in(sink) / N     if v is followed by someone
     rank'(v)    = rank(v)                  otherwise
 
 There is no damping and no normalisation, so users nobody follows keep
 their rank while still sending it on, and the total mass grows.  N counts
-real users only; the sink is not one of them and must not occur in the
-edges.
-
-At scale, the per-round join sends every rank along every edge.  The edge
-table is built once: each edge carries its share ``1 / out(src)`` and a
-salt that spreads a high-out-degree user over several partitions, and it is
-hash-partitioned on ``(src, salt)`` and checkpointed.  Every round then
-shuffles only the rank table (one row per user and salt) to meet it.  The
-per-user tables are joined by shuffled hash joins, never broadcast: their
-stored Parquet size says little about their size in memory.  Each
-finished round is stored, so a stopped run resumes from its last round.
+real users only.  The sink is not one of them: edges may lead into it, but an
+edge out of it is an error.
+
+A user's degrees travel with its rank, and the edge table keeps its layout
+(:class:`follownet.operators.spread.PlacedEdges`), so a round shuffles one row
+per user to the edges and one partial sum per user back.  Each finished round is
+stored, so a stopped run resumes from its last round.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from follownet.operators.edges import vertices
-from follownet.session import RoundStore, new_run_dir, shared_dir
+from follownet.operators.spread import PlacedEdges
+from follownet.session import RoundStore, materialize, new_run_dir
 
-DEFAULT_SALT_ROWS = 200_000
-EDGES_PER_PARTITION = 1_000_000
 
+def user_table(edges: DataFrame, sink: int = 0, more_users: DataFrame | None = None) -> DataFrame:
+    """``(id, out_deg, to_sink, has_in)`` for every real user, in one pass over the edges.
 
-def _vertex_table(edges: DataFrame, sink: int) -> DataFrame:
-    """``(id, out_deg, has_in)`` for every real user."""
-    ends = edges.select(F.explode(F.array(
-        F.struct(F.col("src").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
-        F.struct(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i")))).alias("e"))
-    return (ends.groupBy(F.col("e.id").alias("id"))
-            .agg(F.sum("e.o").cast("long").alias("out_deg"), (F.max("e.i") > 0).alias("has_in")))
+    ``to_sink`` counts a user's edge rows into the sink.  A user without edges
+    gets one.  ``more_users`` adds ids that may be in no edge.
+    """
+    out_end = F.struct(F.col("src").alias("id"), F.lit(1).alias("o"), (F.col("dst") == sink).cast("int").alias("s"), F.lit(False).alias("i"))
+    in_end = F.struct(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(0).alias("s"), F.lit(True).alias("i"))
+    ends = edges.select(F.inline(F.array(out_end, in_end)))
+    if more_users is not None:
+        ends = ends.union(more_users.select("id", F.lit(0), F.lit(0), F.lit(False)))
+    users = ends.where(F.col("id") != sink).groupBy("id").agg(
+        F.sum("o").alias("out"), F.sum("s").alias("s"), F.max("i").alias("has_in"))
+    dangling = F.col("out") == 0
+    return users.select("id", F.when(dangling, 1).otherwise(F.col("out")).alias("out_deg"),
+                        F.when(dangling, 1).otherwise(F.col("s")).alias("to_sink"), "has_in")
 
 
 def check_sink(edges: DataFrame, sink: int = 0) -> None:
-    """Raise if the sink id is a real user of the graph."""
-    if not edges.where((F.col("src") == F.lit(sink)) | (F.col("dst") == F.lit(sink))).isEmpty():
-        raise ValueError(f"sink id {sink} occurs in the edges; choose an id that is not a user")
+    """Raise if an edge starts at the sink."""
+    if not edges.where(F.col("src") == sink).isEmpty():
+        raise ValueError(f"sink id {sink} starts an edge; choose an id that follows nobody")
+
+
+def _sink_row(edges: DataFrame, sink: int, value: Column | float, name: str) -> DataFrame:
+    value = value if isinstance(value, Column) else F.lit(float(value))
+    return edges.sparkSession.range(1).select(F.lit(sink).cast("long").alias("id"), value.alias(name))
 
 
 def initial_ranks(edges: DataFrame, sink: int = 0) -> DataFrame:
     """``(id, rank)``: 1/N for each of the N users, 0 for the sink."""
-    vs = vertices(edges)
-    n = vs.agg(F.count(F.lit(1)).alias("n"))
-    real = vs.crossJoin(F.broadcast(n)).select("id", (F.lit(1.0) / F.col("n")).alias("rank"))
-    return real.unionByName(edges.sparkSession.range(1).select(
-        F.lit(sink).cast("long").alias("id"), F.lit(0.0).alias("rank")))
+    users = edges.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id") != sink).distinct()
+    n = users.agg(F.count(F.lit(1)).alias("n"))
+    real = users.crossJoin(F.broadcast(n)).select("id", (F.lit(1.0) / F.col("n")).alias("rank"))
+    return real.unionByName(_sink_row(edges, sink, 0.0, "rank"))
 
 
-def _inflow(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
-    share = ranks.join(out, F.col("id") == F.col("src")).select(
-        "src", (F.col("rank") / F.col("out_deg")).alias("share"))
-    return (edges.select("src", "dst").join(share, "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow")))
+def rank_inflows(edges: DataFrame, ranks: DataFrame | None = None, sink: int = 0) -> DataFrame:
+    """``(id, inflow)``: rank sent along edges per followed user, plus the sink's row.
 
+    ``ranks`` are the starting ranks by default.  The sink row is present only if
+    a user follows the sink or nobody.
+    """
+    return _inflows(edges, materialize(user_table(edges, sink)), ranks, sink)
 
-def _dangling_mass(edges: DataFrame, ranks: DataFrame, sink: int) -> DataFrame:
-    srcs = edges.select(F.col("src").alias("id")).distinct()
-    return (ranks.where(F.col("id") != F.lit(sink)).join(srcs, "id", "left_anti")
-            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass")))
 
+def _inflows(edges: DataFrame, users: DataFrame, ranks: DataFrame | None, sink: int) -> DataFrame:
+    if ranks is None:
+        ranks = users.select("id", F.lit(1.0 / max(users.count(), 1)).alias("rank"))
+    senders = ranks.join(users, "id").select("id", (F.col("rank") / F.col("out_deg")).alias("share"), "to_sink")
+    flows = (edges.where(F.col("dst") != sink).join(senders, F.col("src") == F.col("id"))
+             .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow")))
+    into_sink = (senders.where("to_sink > 0").agg(F.sum(F.col("share") * F.col("to_sink")).alias("inflow"))
+                 .where("inflow is not null"))
+    return flows.unionByName(into_sink.select(F.lit(sink).cast("long").alias("id"), "inflow"))
 
-def rank_inflows(edges: DataFrame, ranks: DataFrame | None = None, sink: int = 0) -> DataFrame:
-    """``(id, inflow)``: rank sent along edges per followed user, plus the sink's row.
 
-    The sink row (dangling users' total rank) is present only if some user
-    is dangling.
-    """
-    ranks = ranks if ranks is not None else initial_ranks(edges, sink)
-    flows = _inflow(edges, ranks)
-    mass = _dangling_mass(edges, ranks, sink)
-    srcs = edges.select(F.col("src").alias("id")).distinct()
-    n_dangling = (ranks.where(F.col("id") != F.lit(sink)).join(srcs, "id", "left_anti")
-                  .agg(F.count(F.lit(1)).alias("k")))
-    sink_row = (mass.crossJoin(n_dangling).where(F.col("k") > 0)
-                .select(F.lit(sink).cast("long").alias("id"), F.col("mass").alias("inflow")))
-    return flows.unionByName(sink_row)
-
-
-def redistribute_dangling(inflows: DataFrame, n_users: DataFrame | int, sink: int = 0) -> DataFrame:
+def redistribute_dangling(inflows: DataFrame, n_users: int, sink: int = 0) -> DataFrame:
     """``(id, inflow)``: each followed user's inflow plus the sink's inflow / N."""
-    sink_in = inflows.where(F.col("id") == F.lit(sink)).agg(
-        F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("s"))
-    if isinstance(n_users, int):
-        n = sink_in.select("s", F.lit(n_users).cast("double").alias("n"))
-    else:
-        n = sink_in.crossJoin(n_users.select(F.col(n_users.columns[0]).cast("double").alias("n")))
-    return (inflows.where(F.col("id") != F.lit(sink)).crossJoin(F.broadcast(n))
-            .select("id", (F.col("inflow") + F.col("s") / F.col("n")).alias("inflow")))
+    share = inflows.where(F.col("id") == sink).agg((F.coalesce(F.sum("inflow"), F.lit(0.0)) / max(n_users, 1)).alias("share"))
+    return (inflows.where(F.col("id") != sink).crossJoin(F.broadcast(share))
+            .select("id", (F.col("inflow") + F.col("share")).alias("inflow")))
 
 
 def dangling_redistribution(edges: DataFrame, sink: int = 0) -> DataFrame:
     """The first round's inflows after the sink's share is spread over followed users."""
-    n = vertices(edges).agg(F.count(F.lit(1)).alias("n"))
-    return redistribute_dangling(rank_inflows(edges, sink=sink), n, sink)
+    users = materialize(user_table(edges, sink))
+    return redistribute_dangling(materialize(_inflows(edges, users, None, sink)), users.count(), sink)
 
 
 class RankRun:
-    """One run of the recurrence, stored round by round under ``run_dir``."""
+    """One run of the recurrence, stored round by round under ``run_dir``.
+
+    ``users`` adds users who may be in no edge.  ``hub_edges`` is the number of
+    edges above which a user's edges are dealt over several tasks.
+    """
 
     def __init__(self, edges: DataFrame, sink: int = 0, run_dir: str | None = None,
-                 salt_rows: int = DEFAULT_SALT_ROWS, partitions: int | None = None):
+                 users: DataFrame | None = None, hub_edges: int | None = None):
         self.spark = edges.sparkSession
         self.sink = sink
         self.store = RoundStore(self.spark, run_dir or new_run_dir(self.spark, "pagerank"), "ranks")
         self.edges = edges.select("src", "dst")
-        self.salt_rows = salt_rows
-        self._requested_partitions = partitions
-        self._graph = None
-
-    def _prepare(self) -> None:
-        if self._graph is not None:
-            return
-        shared_dir(self.spark)
-        check_sink(self.edges, self.sink)
-        vstore = RoundStore(self.spark, self.store.path, "vertices")
-        vt = vstore.load(0) if vstore.has(0) else vstore.save(_vertex_table(self.edges, self.sink), 0)
-        salts = F.greatest(F.lit(1), F.ceil(F.col("out_deg") / F.lit(self.salt_rows))).cast("int")
-        vt = vt.withColumn("salts", salts)
-        self.vertices = vt
-        totals = vt.agg(F.count(F.lit(1)).alias("n"), F.sum("out_deg").alias("m")).first()
-        self.n, m = int(totals["n"]), int(totals["m"] or 0)
-        # The configured shuffle width is the most a round uses; a small graph
-        # gets one partition per EDGES_PER_PARTITION rows, but never fewer
-        # than there are cores, instead of many tiny tasks.
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        cores = self.spark.sparkContext.defaultParallelism
-        wanted = max(cores, math.ceil(m / EDGES_PER_PARTITION))
-        self.partitions = self._requested_partitions or max(1, min(configured, wanted))
-        out = vt.where(F.col("out_deg") > 0).select(F.col("id").alias("src"), "out_deg", "salts")
-        weighted = (self.edges.join(out.hint("shuffle_hash"), "src")
-                    .select("src", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
-                            "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")))
-        self._graph = weighted.repartition(self.partitions, "src", "salt").checkpoint(eager=True)
+        self.users = users
+        self.hub_edges = hub_edges
 
     def _start(self) -> DataFrame:
-        real = self.vertices.select("id", F.lit(1.0 / self.n).alias("rank"))
-        sink = self.spark.range(1).select(F.lit(self.sink).cast("long").alias("id"), F.lit(0.0).alias("rank"))
-        return real.unionByName(sink)
-
-    def _round(self, ranks: DataFrame) -> DataFrame:
-        sink = F.lit(self.sink)
-        state = ranks.where(F.col("id") != sink).join(self.vertices.hint("shuffle_hash"), "id")
-        mass = state.where(F.col("out_deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-        sent = (state.where(F.col("out_deg") > 0)
-                .select(F.col("id").alias("src"), F.col("rank"),
-                        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-                .repartition(self.partitions, "src", "salt"))
-        inflow = (self._graph.join(sent.hint("shuffle_hash"), ["src", "salt"])
-                  .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        spread = F.lit(mass / self.n)
-        new = (state.join(inflow.hint("shuffle_hash"), "id", "left")
-               .select("id", F.when(F.col("has_in"), F.coalesce(F.col("inflow"), F.lit(0.0)) + spread)
-                       .otherwise(F.col("rank")).alias("rank")))
-        return new.unionByName(self.spark.range(1).select(sink.cast("long").alias("id"), F.lit(float(mass)).alias("rank")))
+        users = materialize(user_table(self.edges, self.sink, self.users))
+        return users.select("id", F.lit(1.0 / max(users.count(), 1)).alias("rank"), F.lit(0.0).alias("change"),
+                            "out_deg", "to_sink", "has_in")
+
+    def _sink_state(self, rank: float) -> DataFrame:
+        return _sink_row(self.edges, self.sink, rank, "rank").selectExpr(
+            "id", "rank", "null change", "null out_deg", "null to_sink", "false has_in")
+
+    def _save(self, state: DataFrame, mass: float, round_no: int) -> tuple[DataFrame, float]:
+        """Store the users' ranks and the sink's, ``mass``; also return what the users send to the sink next."""
+        seen = Observation()
+        watched = state.observe(seen, F.sum(F.expr("rank * to_sink / out_deg")).alias("mass"))
+        saved = self.store.save(watched.union(self._sink_state(mass)), round_no)
+        return saved, seen.get["mass"] or 0.0
+
+    def _round(self, graph: PlacedEdges, state: DataFrame, mass: float, n: int) -> DataFrame:
+        users = state.where("out_deg is not null")
+        sent = graph.send(users.where("out_deg > to_sink").selectExpr("id", "rank / out_deg inflow"))
+        met = (users.selectExpr("id", "cast(null as double) inflow", "rank", "out_deg", "to_sink", "has_in")
+               .union(sent.selectExpr("id", "inflow", "null", "null", "null", "null"))
+               .groupBy("id").agg(*[F.expr(f"{f}({c}) {c}") for f, c in (
+                   ("sum", "inflow"), ("max", "rank"), ("max", "out_deg"), ("max", "to_sink"), ("max", "has_in"))]))
+        new = F.when(F.col("has_in"), F.coalesce("inflow", F.lit(0.0)) + mass / max(n, 1)).otherwise(F.col("rank"))
+        return met.select("id", new.alias("rank"), F.abs(new - F.col("rank")).alias("change"),
+                          "out_deg", "to_sink", "has_in")
 
     def run(self, iterations: int = 10) -> DataFrame:
-        """Ranks after ``iterations`` rounds, one row per user plus the sink."""
+        """``(id, rank)`` after ``iterations`` rounds, one row per user plus the sink."""
         last = self.store.last_round(iterations)
-        if last >= iterations:
-            return self.store.load(iterations)
-        self._prepare()
-        ranks = self.store.load(last) if last >= 0 else self.store.save(self._start(), 0)
-        for r in range(max(last, 0) + 1, iterations + 1):
-            ranks = self.store.save(self._round(ranks), r)
-        return ranks
+        if last < iterations:
+            check_sink(self.edges, self.sink)
+            if last < 0:
+                state, mass = self._save(self._start(), 0.0, 0)
+            else:
+                state = self.store.load(last)
+                mass = state.agg(F.sum(F.expr("rank * to_sink / out_deg"))).first()[0] or 0.0
+            n = state.where("out_deg is not null").count()
+            graph = PlacedEdges(self.edges.where(F.col("dst") != self.sink), hub_edges=self.hub_edges)
+            with graph.layout():
+                for r in range(max(last, 0) + 1, iterations + 1):
+                    state, mass = self._save(self._round(graph, state, mass, n), mass, r)
+        return self.store.load(iterations).select("id", "rank")
 
     def mass_history(self, iterations: int = 10) -> DataFrame:
-        """``(iteration, total)``: the sum of all ranks after each round."""
+        """``(iteration, total)``: the sum of all ranks, the sink's included, after each round."""
+        return self._history(iterations, F.sum("rank").alias("total"))
+
+    def change_history(self, iterations: int = 10) -> DataFrame:
+        """``(iteration, max_change)``: how far any user's rank moved in each round, the sink left out."""
+        return self._history(iterations, F.max("change").alias("max_change"))
+
+    def _history(self, iterations: int, figure: Column) -> DataFrame:
         self.run(iterations)
-        out = None
-        for r in range(1, iterations + 1):
-            part = self.store.load(r).agg(F.sum("rank").alias("total")).select(
-                F.lit(r).cast("int").alias("iteration"), "total")
-            out = part if out is None else out.unionByName(part)
-        return out
+        return self.store.rounds(1, iterations).groupBy(F.col("round").cast("int").alias("iteration")).agg(figure)
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, sink: int = 0, run_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from follownet.functions.hashing import uniform
-from follownet.operators import degrees, kmeans, paths, triangles
+from follownet.operators import degrees, kmeans, pagerank, paths, triangles
 from follownet.operators.edges import filter_max_id
 from follownet.session import new_run_dir
 from follownet.sources import lines as L
@@ -206,6 +206,35 @@ def undirected_triangle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_undirected_triangle_job(_lines(spark, tables_dir, L.EDGE_PREFIX), new_run_dir(spark, "undirected-triangles"))
 
 
+# ---------------------------------------------------------------- ranks
+
+def run_pagerank_job(lines: DataFrame, out_dir: str, rounds: int = ROUNDS, show: bool = True) -> DataFrame:
+    """Rank every user of the node and edge files, and write ranks and the total of each round.
+
+    Id 0 is the sink: edge lines may lead into it, but a line out of it fails the
+    job.  Writes ``ranks/`` (Parquet) and ``mass/`` (``iteration TAB total`` text)
+    under ``out_dir``, and prints the totals and the 100 highest ranks.
+    """
+    spark = lines.sparkSession
+    edges = L.parse_edge_lines(lines.where(F.col("file").startswith(L.EDGE_PREFIX))).select("src", "dst")
+    nodes = L.parse_node_lines(lines.where(F.col("file").startswith(L.NODE_PREFIX)))
+    run = pagerank.RankRun(edges, run_dir=f"{out_dir}/rounds", users=nodes)
+    run.run(rounds).write.parquet(f"{out_dir}/ranks")
+    write_delimited(run.mass_history(rounds).coalesce(1).sort("iteration"), f"{out_dir}/mass", "tsv")
+    ranks = spark.read.parquet(f"{out_dir}/ranks")
+    if show:
+        spark.read.text(f"{out_dir}/mass").show(rounds, truncate=False)
+        pagerank.top_ranks(ranks, 100).show(100, truncate=False)
+    return ranks
+
+
+def pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks after ten rounds over the stored node and edge files."""
+    lines = read_raw_lines(spark, tables_dir).where(
+        F.col("file").startswith(L.EDGE_PREFIX) | F.col("file").startswith(L.NODE_PREFIX))
+    return run_pagerank_job(lines, new_run_dir(spark, "pagerank-job"))
+
+
 # ---------------------------------------------------------------- diameter
 
 def run_diameter_job(edge_lines: DataFrame, out_dir: str, fraction: float = DIAMETER_FRACTION,

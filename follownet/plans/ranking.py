@@ -69,6 +69,29 @@ def follower_rank_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.rank_mass(read_edges_table(spark, tables_dir, False), ROUNDS, SINK)
 
 
+def rank_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round, how far any user's rank moved, to choose the number of rounds."""
+    return pr.RankRun(read_edges_table(spark, tables_dir, False), SINK).change_history(ROUNDS)
+
+
+def _rank_rounds_sql(rounds: int) -> str:
+    """The recurrence written out round by round, for graphs small enough to check."""
+    steps = ["r0 AS MATERIALIZED (SELECT id, 1.0::DOUBLE / (SELECT COUNT(*) FROM v) AS rank FROM v)"]
+    for i in range(1, rounds + 1):
+        steps.append(f"""s{i} AS (SELECT COALESCE(SUM(rank), 0) / (SELECT COUNT(*) FROM v) AS s
+    FROM r{i - 1} WHERE id NOT IN (SELECT src FROM o)),
+f{i} AS (SELECT e.dst AS id, SUM(r.rank / o.out_deg) AS inflow FROM {_EDGES} e JOIN o ON o.src = e.src
+    JOIN r{i - 1} r ON r.id = e.src GROUP BY e.dst),
+r{i} AS MATERIALIZED (SELECT r.id, CASE WHEN f.id IS NULL THEN r.rank ELSE f.inflow + s.s END AS rank
+    FROM r{i - 1} r LEFT JOIN f{i} f ON f.id = r.id CROSS JOIN s{i} s)""")
+    return f"WITH v AS MATERIALIZED {_V}, o AS MATERIALIZED {_OUT}, " + ",\n".join(steps)
+
+
+RANK_CONVERGENCE_SQL = _rank_rounds_sql(ROUNDS) + " UNION ALL ".join(
+    f"\nSELECT {i} AS iteration, MAX(ABS(a.rank - b.rank)) AS max_change FROM r{i} a JOIN r{i - 1} b ON b.id = a.id"
+    for i in range(1, ROUNDS + 1))
+
+
 def top_ranked_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 highest ranks after ten rounds, ties by id."""
     return pr.top_ranks(follower_pagerank(spark, tables_dir), TOP_N)
