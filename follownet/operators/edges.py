@@ -87,3 +87,14 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     """
     pairs = undirected_pairs(edges)
     return pairs.where((F.col("n_ab") > 0) & (F.col("n_ba") > 0)).select("a", "b")
+
+
+def reciprocity(edges: DataFrame) -> DataFrame:
+    """``(id, n_following, n_mutual, reciprocity)`` for users who follow somebody else.
+
+    One aggregate finds each pair's two directions, a second one counts them per user.
+    """
+    pairs = undirected_pairs(edges).withColumn("mutual", ((F.col("n_ab") > 0) & (F.col("n_ba") > 0)).cast("long"))
+    ends = pairs.select("mutual", F.explode(F.array(F.when(F.col("n_ab") > 0, F.col("a")), F.when(F.col("n_ba") > 0, F.col("b")))).alias("id"))
+    return (ends.where("id is not null").groupBy("id").agg(F.count(F.lit(1)).alias("n_following"), F.sum("mutual").alias("n_mutual"))
+            .select("*", (F.col("n_mutual") / F.col("n_following")).alias("reciprocity")))

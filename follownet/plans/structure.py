@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from follownet.operators import edges as ops
-from follownet.operators import neighbors, sampling
+from follownet.operators import components, neighbors, sampling, suggestions
 from follownet.sources.tables import read_edges_table
 
 MAX_ID = 3000010000
 SEED = 42
 FRACTION = 0.3
+SUGGESTIONS = 10
 
 # u(42, k) in SQL: the first 8 hex digits of md5('42:' || k) over 2^32.
 _U = "(('0x' || substr(md5('42:' || CAST({k} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
@@ -190,3 +191,35 @@ WITH v AS ({SAMPLE_VERTICES_SQL})
 SELECT edge_id, src, dst FROM follow_edges
 WHERE dst IS NOT NULL AND (src IN (SELECT id FROM v) OR dst IN (SELECT id FROM v))
 """
+
+
+def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of users who can all reach one another along follows."""
+    return components.strong_components(read_edges_table(spark, tables_dir, False))
+
+
+def reciprocity_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, how many of the accounts it follows follow it back."""
+    return ops.reciprocity(read_edges_table(spark, tables_dir, False))
+
+
+RECIPROCITY_BY_USER_SQL = """
+WITH p AS (SELECT DISTINCT src, dst FROM follow_edges WHERE dst IS NOT NULL AND src <> dst)
+SELECT p.src AS id, COUNT(*) AS n_following, COUNT(b.src) AS n_mutual, COUNT(b.src) / COUNT(*) AS reciprocity
+FROM p LEFT JOIN p b ON b.src = p.dst AND b.dst = p.src GROUP BY p.src
+"""
+
+
+def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every user, the ten accounts that most of the accounts it follows do follow."""
+    return suggestions.follow_suggestions(read_edges_table(spark, tables_dir, False), SUGGESTIONS)
+
+
+FOLLOW_SUGGESTIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT src, dst FROM follow_edges WHERE dst IS NOT NULL AND src <> dst),
+counted AS (SELECT a.src AS id, b.dst AS suggested_id, COUNT(*) AS n_shared FROM p a JOIN p b ON b.src = a.dst
+            WHERE b.dst <> a.src GROUP BY a.src, b.dst),
+fresh AS (SELECT c.* FROM counted c ANTI JOIN p ON p.src = c.id AND p.dst = c.suggested_id)
+SELECT id, ROW_NUMBER() OVER w AS position, suggested_id, n_shared FROM fresh
+WINDOW w AS (PARTITION BY id ORDER BY n_shared DESC, suggested_id) QUALIFY position <= {SUGGESTIONS}
+"""

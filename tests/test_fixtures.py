@@ -126,16 +126,20 @@ def test_mutual_follows_and_duplicates(spark):
     assert rows(E.symmetrize(e, flag=None)).count((3, 3)) == 2
 
 
-def test_pagerank_chain_rounds(spark, scratch):
+def test_pagerank_on_chains_that_end_in_the_sink(spark, scratch):
     e = edges(spark, [(1, 2), (2, 0), (3, 4), (4, 0)])
+    run = pagerank.RankRun(e, run_dir=f"{scratch}/chains")
+    assert dict(rows(run.run(1))) == pytest.approx({0: 0.5, 1: 0.25, 2: 0.375, 3: 0.25, 4: 0.375})
+    assert [t for _, t in rows(run.mass_history(2))] == pytest.approx([1.75, 2.125])
+    assert [c for _, c in rows(run.change_history(2))] == pytest.approx([0.125, 0.0625])
     with pytest.raises(ValueError):
-        pagerank.pagerank(e, iterations=1, sink=0, run_dir=f"{scratch}/bad")
-    shifted = edges(spark, [(1, 2), (2, 9), (3, 4), (4, 9)])
-    r2 = dict(rows(pagerank.pagerank(shifted, iterations=2, sink=0, run_dir=f"{scratch}/ok")))
-    # 9 plays the chain's shared end; every user has out-edges except 9.
-    assert r2[1] == pytest.approx(0.2) and r2[3] == pytest.approx(0.2)
-    brute = _brute_pagerank([(1, 2), (2, 9), (3, 4), (4, 9)], 2)
-    assert r2 == pytest.approx(brute)
+        pagerank.pagerank(edges(spark, [(0, 1)]), 1)
+
+
+def test_pagerank_without_edges_into_the_sink(spark, scratch):
+    pairs = [(1, 2), (2, 9), (3, 4), (4, 9)]
+    got = dict(rows(pagerank.pagerank(edges(spark, pairs), iterations=2, run_dir=f"{scratch}/ok")))
+    assert got == pytest.approx(_brute_pagerank(pairs, 2))
 
 
 def _brute_pagerank(pairs, rounds, sink=0):

@@ -6,7 +6,9 @@ from collections import deque
 
 import pytest
 
-from follownet.operators import approx, degrees, edges as E, pagerank, paths, triangles as T
+from pyspark.sql import functions as F
+
+from follownet.operators import approx, components as strong, degrees, edges as E, pagerank, paths, spread, suggestions, triangles as T
 
 from helpers import edges, rows
 
@@ -131,7 +133,7 @@ def test_pagerank_with_salted_hubs_is_unchanged(spark, scratch):
     pairs = random_pairs(4) + [(1, v) for v in range(2, 26)]
     e = edges(spark, pairs)
     plain = dict(rows(pagerank.RankRun(e, run_dir=f"{scratch}/a").run(5)))
-    salted = dict(rows(pagerank.RankRun(e, run_dir=f"{scratch}/b", salt_rows=3).run(5)))
+    salted = dict(rows(pagerank.RankRun(e, run_dir=f"{scratch}/b", hub_edges=3).run(5)))
     assert salted == pytest.approx(plain)
 
 
@@ -171,9 +173,74 @@ def test_triangle_estimate_on_stored_edges(spark, small_dir):
     assert abs(est - exact) <= max(0.1 * exact, 100)
 
 
+@pytest.mark.parametrize("words", [1, 2])
+def test_distances_with_several_blocks_and_folded_rounds(spark, monkeypatch, words):
+    monkeypatch.setattr(spread, "FOLDED_ROWS", 0)
+    monkeypatch.setattr(paths, "WORD_BITS", 4)
+    pairs = random_pairs(5, n=30, m=80)
+    found = paths.DistanceSearch(edges(spark, pairs), words=words)
+    assert found.sources.select("block").distinct().count() > 1
+    assert {(s, t): d for s, t, d in rows(found.distances())} == bfs_all(pairs)
+    assert found.diameter().first()[0] == max(bfs_all(pairs).values())
+
+
+def test_distances_from_a_user_in_the_last_bit(spark):
+    chain = [(i, i + 1) for i in range(1, 66)]
+    got = {(s, t): d for s, t, d in rows(paths.shortest_distances(edges(spark, chain)))}
+    assert got == bfs_all(chain)
+
+
+@pytest.mark.parametrize("target_pairs", [1, 7, 4_000_000])
+def test_two_hop_paths_do_not_depend_on_the_grid(spark, target_pairs):
+    hub = [(i, 1) for i in range(2, 22)] + [(1, i) for i in range(10, 40)]
+    pairs = random_pairs(6) + hub
+    want = sorted((a, b, d) for a, b in pairs for c, d in pairs if b == c and a != d)
+    assert rows(T.two_hop_paths(edges(spark, pairs), target_pairs)) == want
+
+
+def test_edges_stay_in_place_when_ranks_are_sent(spark):
+    graph = spread.PlacedEdges(edges(spark, random_pairs(7)), hub_edges=3)
+    with graph.layout():
+        plan = graph.send(spark.range(30).withColumn("rank", F.rand(1)))._jdf.queryExecution().executedPlan().toString()
+    # The rows that are sent are shuffled and sorted; the edges are only scanned.
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count(" Sort [") == 1, plan
+
+
+def components(pairs):
+    reach = set(bfs_all(pairs))
+    out = {}
+    for v in sorted({v for p in pairs for v in p}):
+        group = [u for u in {v} | {t for s, t in reach if s == v} if u == v or (u, v) in reach]
+        out[v] = (min(group), len(group))
+    return out
+
+
 @pytest.mark.parametrize("seed", SEEDS[:2])
-def test_distances_by_the_shuffled_round_match_breadth_first_search(spark, monkeypatch, seed):
-    monkeypatch.setattr(paths, "BROADCAST_PAIRS", 0)
-    pairs = random_pairs(seed)
-    got = {(s, t): d for s, t, d in rows(paths.shortest_distances(edges(spark, pairs)))}
-    assert got == bfs_all(pairs)
+def test_strong_components_match_mutual_reach(spark, seed):
+    pairs = random_pairs(seed, n=40, m=55)
+    cycle = [(100 + i, 100 + (i + 1) % 12) for i in range(12)]
+    pairs += cycle + [(105, 3), (200, 101), (201, 201)]
+    got = {v: (c, n) for v, c, n in rows(strong.strong_components(edges(spark, pairs)))}
+    assert got == components(pairs)
+    assert got[111] == (100, 12) and got[201] == (201, 1)
+
+
+def test_strong_components_without_a_cycle_or_an_edge(spark):
+    assert rows(strong.strong_components(edges(spark, [(2, 1), (3, 3)]))) == [(1, 1, 1), (2, 2, 1), (3, 3, 1)]
+    assert rows(strong.strong_components(edges(spark, []))) == []
+
+
+@pytest.mark.parametrize("paths_per_slice", [5, 1_000_000])
+def test_suggestions_match_counted_paths(spark, paths_per_slice):
+    pairs = random_pairs(8) + [(1, v) for v in range(2, 20)] + [(v, 1) for v in range(5, 25)]
+    p = simple(pairs)
+    want = []
+    for a in {a for a, _ in p}:
+        shared = {}
+        for b in {b for x, b in p if x == a}:
+            for c in {c for x, c in p if x == b and c != a and (a, c) not in p}:
+                shared[c] = shared.get(c, 0) + 1
+        best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:4]
+        want += [(a, i, c, k) for i, (c, k) in enumerate(best, start=1)]
+    got = suggestions.follow_suggestions(edges(spark, pairs), 4, paths_per_slice=paths_per_slice, groups=3)
+    assert rows(got) == sorted(want)
