@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.coalesce("text", F.lit("")).alias("text"), "label"))
+
+
+def fold_ascii(text: Column) -> Column:
+    """``text`` with A-Z, and no other letters, in lower case."""
+    only_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
