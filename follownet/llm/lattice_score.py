@@ -8,8 +8,9 @@ the product over its words and one end mark.
 
 The vocabulary's own scores order its pieces and give the first weights.  One
 round of re-estimation then counts how often each piece is expected in the words
-of all training documents.  Both steps look at every distinct word once, however
-often it occurs.
+of all training documents.  A training word is a piece of its own too, weighted by
+its count; the pieces of the vocabulary share the rest, as much as there are distinct
+words.  Both steps look at every distinct word once, however often it occurs.
 """
 
 from __future__ import annotations
@@ -157,8 +158,12 @@ def score_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
             yield pd.Series([math.log10(end) if w == END else lattice.log_probability(w) / math.log(10) for w in words], dtype="float64")
 
     base = F.log10((F.col("c") + ADDED) / (total["train"] + ADDED * (total["distinct"] + 1)))
-    table = stored(counts.select("word", "n", (F.col("c") > 0).cast("long").alias("known"), base.alias("base"),
-                                 log10_probability("word").alias("score")), "lattice-scores")
+    # Splits share what the whole words leave: one part for each distinct training word.
+    whole, splits = total["train"], total["distinct"] or 1
+    split_part = F.col("split") + math.log10(splits / (whole + splits))
+    score = F.when(F.col("c") > 0, F.log10((F.col("c") + splits * F.pow(F.lit(10.0), "split")) / (whole + splits))).otherwise(split_part)
+    table = stored(counts.withColumn("split", log10_probability("word")).select(
+        "word", "n", (F.col("c") > 0).cast("long").alias("known"), base.alias("base"), score.alias("score")), "lattice-scores")
     # Frequent words are few and make up most of a text; the others are rare enough for a join by word.
     often = F.col("n") * FREQUENT_WORDS >= total["all"]
     frequent = F.broadcast(table.where(often).drop("n"))

@@ -39,7 +39,7 @@ def test_forward_sums_over_all_splits():
 
 def test_documents_match_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(lattice_score, "FREQUENT_WORDS", 20)
-    texts = ["The cat sat", "the CAT\tran \n far", None, "", "  ", "Étude étude", "unseen" * 3, "the the the"] * 5 + ["long " * 30_000]
+    texts = ["The cat sat", "the CAT\tran \n far", None, "", "  ", "Étude étude", "the the the"] * 5 + ["long " * 30_000, "far", "unseenword"]
     rows = [(i, t, "kept", 1.0) for i, t in enumerate(texts)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], lattice_score.VOCABULARY_FILE)
     docs = spark.createDataFrame(rows, "doc_id long, text string, word string, score double")
@@ -58,5 +58,6 @@ def test_documents_match_plain_counts(spark, monkeypatch):
         assert got[i].n_known == sum(train[w] > 0 for w in found)
         assert got[i].base_score == pytest.approx(sum(math.log10((train[w] + 0.1) / (total + 0.1 * (len(train) + 1))) for w in found))
         assert got[i].score < 0
-    assert got[0].score == pytest.approx(got[8].score)
+    assert got[0].score == pytest.approx(got[7].score)
+    assert got[0].score / got[0].n_tokens > got[37].score / got[37].n_tokens  # seen words against an unseen one
     assert score_texts(docs.limit(0), path).collect() == []
