@@ -41,19 +41,22 @@ class Lattice:
     """The pieces of a vocabulary with log weights; characters without a piece are split into bytes."""
 
     def __init__(self, weights: dict[str, float], byte_weights: list[float]):
-        self.weights, self.byte_weights = weights, byte_weights
-        self.longest = max(map(len, weights), default=1)
+        self.byte_weights = byte_weights
+        # The beginnings of pieces are kept too, so that a search ends where no piece goes on.
+        self.beginnings = {p[:n]: -math.inf for p in weights for n in range(1, len(p))} | weights
 
     def _edges(self, text: str) -> Iterator[tuple[int, int, float, str | None]]:
         """All pieces in ``text`` as ``(start, end, weight, piece)``, by start; ``piece`` is null for bytes."""
-        get, size = self.weights.get, len(text)
+        get, size = self.beginnings.get, len(text)
         for start in range(size):
-            if text[start] not in self.weights:
+            if get(text[start], -math.inf) == -math.inf:
                 yield start, start + 1, sum(self.byte_weights[b] for b in text[start].encode("utf-8", "surrogatepass")), None
-            for end in range(start + 1, min(size, start + self.longest) + 1):
+            for end in range(start + 1, size + 1):
                 piece = text[start:end]
                 weight = get(piece)
-                if weight is not None:
+                if weight is None:
+                    break
+                if weight > -math.inf:
                     yield start, end, weight, piece
 
     def forward(self, text: str) -> list[float]:

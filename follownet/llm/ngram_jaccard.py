@@ -41,7 +41,8 @@ BUCKET_BYTES = 8_000_000  # text behind one bucket of signatures
 CROWD = 16  # more sets than this with one signature are not paired one by one
 BLOCK_SETS = 500
 LOWER = bytes(range(256)).lower()
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
+SIGNED_TOGETHER = 2048  # texts; a signature names its text among these in 14 bits
 
 
 class WordHashes(dict):
@@ -133,8 +134,8 @@ def _sign(batches: Iterator[pd.DataFrame], common: np.ndarray, bits: int) -> Ite
     """Rows of three kinds: one per document, packed signatures per bucket, and signatures shared within a batch."""
     task, batch = TaskContext.get().partitionId(), 0
     for frame in batches:
-        for at in range(0, len(frame), 1 << 14):
-            part = frame.iloc[at:at + (1 << 14)]
+        for at in range(0, len(frame), SIGNED_TOGETHER):
+            part = frame.iloc[at:at + SIGNED_TOGETHER]
             base = (task << 36) + (batch << 14)
             batch += 1
             seen: set[int] = set()
@@ -176,6 +177,7 @@ def _sign_all(batches: Iterator[pd.DataFrame], common: np.ndarray, bits: int) ->
     columns = [c.split()[0] for c in SIGNED.split(", ")]
     for frame in _sign(batches, common, bits):
         yield frame.reindex(columns=columns).astype({c: "Int64" for c in columns[:-1]})
+    WORDS.clear()  # Python workers live on after a task
 
 
 def _shared_in_bucket(frame: pd.DataFrame) -> pd.DataFrame:

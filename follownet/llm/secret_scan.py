@@ -74,9 +74,17 @@ def train_forest(findings: DataFrame, dictionary: list[str]) -> PipelineModel:
 
 
 def scan_secrets(documents: DataFrame, findings: DataFrame, path: str = "source") -> DataFrame:
-    """All candidates with the forest's probability that they are secrets: ``(doc_id, at, run, candidate, score, secret)``."""
-    dictionary = common_words(documents)
-    forest = train_forest(findings, dictionary)
-    scored = forest.transform(with_features(candidates(documents, path), dictionary))
-    score = F.element_at(vector_to_array("probability"), 2)
+    """All candidates with the forest's probability that they are secrets: ``(doc_id, at, run, candidate, score, secret)``.
+
+    A forest needs findings of both kinds.  With one kind only, every candidate
+    gets its label as score, and 1 without any findings, so that none is missed.
+    """
+    labels = findings.agg(F.min("label"), F.max("label")).first()
+    if labels[0] == labels[1]:
+        scored = candidates(documents, path)
+        score = F.lit(1.0 if labels[0] is None else float(labels[0]))
+    else:
+        dictionary = common_words(documents)
+        scored = train_forest(findings, dictionary).transform(with_features(candidates(documents, path), dictionary))
+        score = F.element_at(vector_to_array("probability"), 2)
     return scored.select("doc_id", "at", "run", "candidate", score.alias("score"), (score >= 0.5).alias("secret"))

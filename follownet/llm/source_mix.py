@@ -3,10 +3,13 @@
 A source's target asks for a fractional number of copies of each document.  The
 whole part is taken as it is.  The fractions are rounded in pairs: mass moves
 at random from one document to the other until one of them is 0 or 1, and the
-other goes on to the next pair.  Expected copies stay exact, and because the
-documents of a pair have similar sizes, from the largest down, a source's total
-stays close to its target.  Groups of some hundred documents are rounded side by side; the one
-document that each group leaves undecided goes up a reduction tree.
+other goes on to the next pair.  Expected copies stay exact.
+
+Documents that are a large part of their source come first, from the largest down.
+The words that such a pair gains or loses, because its documents differ in size, are
+moved to the copies of all smaller documents.  The others are paired by similar size,
+so a source's total stays close to its target.  Groups of some hundred documents are
+rounded side by side; the one that each group leaves undecided goes up a reduction tree.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 GROUP = 256
+LARGE_PART = 1000  # a document with more than this fraction of its source's words is large, so a source has fewer
 SEED = 20_240_601
 
 
@@ -112,23 +116,71 @@ def round_copies(units: DataFrame) -> DataFrame:
     return chosen
 
 
+def round_large(units: DataFrame) -> DataFrame:
+    """Round the large documents of each source: ``(s, rest_rate, copies)``.
+
+    ``units`` has ``source, source_size, unit, size, rate``, where ``rate`` is the
+    copies that the target asks for.  ``copies`` lists ``(unit, copies)`` of the large
+    documents, and ``rest_rate`` is what then remains for each of the others.
+    """
+    nobody = F.struct(F.lit(None).cast("long").alias("unit"), F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("whole"))
+    start = F.struct(F.array().cast("array<struct<unit:long,copies:long>>").alias("copies"), F.first("rate").alias("rate"),
+                     F.first("source_size").alias("left"), nobody.alias("open"), F.lit(0.0).alias("p"))
+
+    def shifted(rate: Column, words: Column, left: Column) -> Column:
+        """The rate of the smaller documents after ``words`` more were taken from the larger ones."""
+        return F.when(left > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(MOST_COPIES)), rate - words / left))).otherwise(rate)
+
+    def settled(copies: Column, unit: Column, more: Column) -> Column:
+        return F.array_append(copies, F.struct(unit["unit"].alias("unit"), (unit["whole"] + more.cast("long")).alias("copies")))
+
+    def pair(done: Column, unit: Column) -> Column:
+        rate, left, a, p = done["rate"], done["left"] - unit["size"], done["open"], done["p"]
+        b, q = F.struct(unit["unit"].alias("unit"), unit["size"].alias("size"), F.floor(rate).alias("whole")), rate - F.floor(rate)
+        total, full = p + q, p + q >= 1
+        draw = _uniform(F.coalesce(a["unit"], F.lit(0)), b["unit"])
+        a_wins = F.when(full, draw * (2 - total) < 1 - q).otherwise(draw * total < p)
+        a_ends = a_wins == full
+        ends, goes_on, rest = F.when(a_ends, a).otherwise(b), F.when(a_ends, b).otherwise(a), F.when(full, total - 1).otherwise(total)
+        words = full.cast("long") * ends["size"] + rest * goes_on["size"] - p * a["size"] - q * b["size"]
+        return F.struct(settled(done["copies"], ends, full).alias("copies"), shifted(rate, words, left).alias("rate"),
+                        left.alias("left"), goes_on.alias("open"), rest.alias("p"))
+
+    def finish(done: Column) -> Column:
+        last = done["open"]
+        more = _uniform(last["unit"]) < done["p"]
+        return F.struct(F.filter(settled(done["copies"], last, more), lambda c: c["unit"].isNotNull()).alias("copies"),
+                        shifted(done["rate"], last["size"] * (more.cast("long") - done["p"]), done["left"]).alias("rate"))
+
+    largest_first = F.sort_array(F.collect_list(F.struct("size", F.xxhash64("unit").alias("tie"), "unit")), asc=False)
+    return (units.where(F.col("size") * LARGE_PART > F.col("source_size")).groupBy(F.col("source").alias("s"))
+            .agg(F.aggregate(largest_first, start, pair, finish).alias("r")).select("s", F.col("r.rate").alias("rest_rate"), "r.copies"))
+
+
 def mix_sources(sizes: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to rows of ``(doc_id, source, size)``.
 
     Rows of one source that share a ``doc_id``, or have none, are one unit and
     get the same number of copies.  Null sources form a source of their own.
-    Texts without words have size 0.  An empty table gives an empty result.
+    Texts without words have size 0.  An empty table gives an empty result.  Only a
+    source where one document outweighs the smaller ones together can miss its target clearly.
     """
     targets = source_targets(sizes)
     rated = (sizes.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
              .withColumn("rate", F.when(F.col("source_size") > 0, F.least(F.lit(float(MOST_COPIES)), F.col("target") / F.col("source_size"))).otherwise(0.0)))
     units = (rated.groupBy("source", F.coalesce("doc_id", F.lit(-1)).alias("unit"))
-             .agg(F.sum("size").alias("size"), F.first("rate").alias("rate"))
+             .agg(F.sum("size").alias("size"), F.first("rate").alias("rate"), F.first("source_size").alias("source_size")))
+    large = stored(round_large(units), "source-mix")
+    rest = large.select(F.col("s").alias("r"), "rest_rate")
+    small = (units.where(F.col("size") * LARGE_PART <= F.col("source_size"))
+             .join(rest, F.col("source").eqNullSafe(F.col("r")), "left").withColumn("rate", F.coalesce("rest_rate", "rate"))
              .select("source", "unit", "size", (F.col("rate") - F.floor("rate")).alias("p")))
-    more = round_copies(units).select(F.col("source").alias("s"), "unit", F.lit(1).alias("extra"))
-    return (rated.join(more, F.col("source").eqNullSafe(F.col("s")) & (F.coalesce("doc_id", F.lit(-1)) == F.col("unit")), "left")
-            .withColumn("copies", F.floor("rate") + F.coalesce("extra", F.lit(0)))
-            .drop("s", "unit", "extra", "rate"))
+    decided = (large.select("s", F.explode("copies").alias("c")).select("s", "c.unit", F.col("c.copies").alias("whole"), F.lit(0).alias("extra"))
+               .unionByName(round_copies(small).select(F.col("source").alias("s"), "unit", F.lit(None).cast("long").alias("whole"), F.lit(1).alias("extra"))))
+    return (rated.join(rest, F.col("source").eqNullSafe(F.col("r")), "left")
+            .join(decided, F.col("source").eqNullSafe(F.col("s")) & (F.coalesce("doc_id", F.lit(-1)) == F.col("unit")), "left")
+            .withColumn("copies", F.coalesce("whole", F.floor(F.coalesce("rest_rate", "rate")) + F.coalesce("extra", F.lit(0))))
+            .drop("s", "r", "unit", "extra", "whole", "rate", "rest_rate"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ BLOCK = 64
 CACHED_WORDS = 400_000
 PIECE_CHARS = 1_000_000  # texts are split into words this many characters at a time
 LONGEST_CACHED = 40
+JOINED_WORDS = 2000
+SPACE_MARK = "\u0120"  # how the vocabulary writes a space
 OTHER_SPACE = re.compile(r"[^\S \n]")
 WORD_START = re.compile(r" (?=\S)")
 
@@ -105,7 +107,8 @@ class WordTokenizer:
     """Whole-text encoding that looks up words it has met before.
 
     The tokenizer never joins a word with what stands before its leading space,
-    so a text's ids are those of its words in turn.
+    so a text's ids are those of its words in turn.  A text that holds the name of
+    an added token is encoded as a whole, and the name becomes that token.
     """
 
     def __init__(self, path: str):
@@ -113,15 +116,38 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(names) or r"(?!)")
+        # Token ids that begin with the space before a word.
+        self._begins = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, dtype=bool)
+        self._begins[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(SPACE_MARK)]] = True
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @staticmethod
-    def _split(text: str) -> list[str]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with the space before it.
+
+        Words are joined, encoded together and cut apart where a token begins
+        with a space.  A word that holds a further space is encoded alone.
+        """
+        found: list[bytes] = []
+        for at in range(0, len(words), JOINED_WORDS):
+            some = words[at:at + JOINED_WORDS]
+            alone = [w for w in some if " " in w]
+            joined = [w for w in some if " " not in w]
+            spaced = dict(zip(alone, self._encode([f" {w}" for w in alone]), strict=True))
+            data = self._encode(["".join([f" {w}" for w in joined])])[0]
+            cuts = (4 * np.flatnonzero(self._begins[np.frombuffer(data, dtype="<u4")])).tolist()
+            spaced.update((w, data[a:b]) for w, a, b in zip(joined, cuts, [*cuts[1:], len(data)], strict=True))
+            found += map(spaced.__getitem__, some)
+        return found
+
+    def _split(self, text: str) -> list[str]:
+        if self._added.search(text):
+            return [text]
         wide = "  " in text or "\n " in text or text.endswith(" ") or OTHER_SPACE.search(text)
         return WORD_START.split(text) if wide else text.split(" ")
 
@@ -144,7 +170,7 @@ class WordTokenizer:
         known = self._known
         new = list(set().union(*rests).difference(known))
         full = len(known) >= CACHED_WORDS
-        known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+        known.update(zip(new, self._encode_words(new), strict=True))
         found = [np.frombuffer(b"".join([first, *map(known.__getitem__, rest)]), dtype="<u4")
                  for first, rest in zip(firsts, rests, strict=True)]
         for word in new:

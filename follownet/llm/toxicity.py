@@ -117,8 +117,11 @@ class ToxicityModel:
     toxic: bytes
     ordinary: bytes
     weights: tuple[float, ...]
+    constant: float | None = None
 
     def score(self, texts: pd.Series) -> pd.Series:
+        if self.constant is not None:
+            return pd.Series(self.constant, index=texts.index, dtype="float64")
         m = meter(self.toxic, self.ordinary)
         x = np.array([[1.0, *m.features(t)] for t in texts]).reshape(-1, len(self.weights))
         return pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array(self.weights), -30, 30))))
@@ -140,12 +143,19 @@ def _dictionary(counts: Counter, most: int, size: int, segment: int) -> bytes:
     return zstandard.train_dictionary(size, samples[:300_000], k=segment, d=8).as_bytes()
 
 
+def constant_model(sample: list[tuple[str, int]]) -> ToxicityModel:
+    """A model without dictionaries, which gives each text the share of toxic examples in ``sample``."""
+    share = sum(label for _, label in sample) / len(sample) if sample else 0.0
+    return ToxicityModel(b"", b"", (), share)
+
+
 def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     """Train both dictionaries on two thirds of the sample and the curve on the rest.
 
     Words that ordinary documents use about as often stay out of the toxic
-    training text.  Without toxic or ordinary examples no dictionary can be
-    trained, and a ``ValueError`` says so.
+    training text.  Where the sample is too small or one-sided to train both
+    dictionaries, the model gives every text the share of toxic examples, or 0
+    without examples.
     """
     learn = [s for i, s in enumerate(sample) if i % 3]
     check = [s for i, s in enumerate(sample) if i % 3 == 0]
@@ -154,11 +164,14 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
         seen[label].update({w for token in text.lower().split() for w in windows(token)})
     docs = Counter(label for _, label in learn)
     if not docs[0] or not docs[1]:
-        raise ValueError("training needs labelled toxic and ordinary documents")
+        return constant_model(sample)
     peculiar = Counter({w: n for w, n in seen[1].items()
                         if n >= LEAST_DOCUMENTS and n / docs[1] > 4 * (seen[0][w] + 0.5) / docs[0]})
-    toxic = _dictionary(peculiar, 50, 32_768, 32)
-    ordinary = _dictionary(seen[0], 20, 112_640, 64)
+    try:
+        toxic = _dictionary(peculiar, 50, 32_768, 32)
+        ordinary = _dictionary(seen[0], 20, 112_640, 64)
+    except zstandard.ZstdError:  # too little text for a dictionary
+        return constant_model(sample)
     m = meter(toxic, ordinary)
     x = np.array([[1.0, *m.features(text)] for text, _ in check])
     weights = fit_logistic(x, np.array([label for _, label in check], dtype=float))

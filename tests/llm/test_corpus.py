@@ -95,7 +95,8 @@ def test_token_store_keeps_ids_in_order(spark, scratch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
     plain = Tokenizer.from_file(path)
-    texts = ["Hello  world", None, "", " a\n  b \n c", "tab\t x  ", "end \n ", "it's   10%  off", LONG]
+    texts = ["Hello  world", None, "", " a\n  b \n c", "tab\t x  ", "end \n ", "it's   10%  off", LONG,
+             "a name <|endoftext|> in a text", " ".join(f"w{i}'s\u00a0x{i}" for i in range(5000)), "a \nb  \u3000c"]
     token_store.write_token_store(docs(spark, texts).repartition(3), f"{scratch}/store", path)
     at = 0
     for r in token_store.read_token_store(spark, f"{scratch}/store").orderBy("doc_id").collect():
@@ -117,6 +118,19 @@ def test_mix_meets_targets_and_repeats(spark):
     assert source_mix.mix_sources(sizes.limit(0)).count() == 0
 
 
+def test_few_long_documents_do_not_move_a_source_off_its_target(spark):
+    rng = random.Random(5)
+    sizes = [int(rng.paretovariate(0.8) * 40) % 20_000 for _ in range(60)]
+    rows = [(100 * s + i, f"s{s:03}", n) for s in range(150) for i, n in enumerate(sizes)]
+    got = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
+    taken = (got["copies"] * got["size"]).groupby(got["source"]).sum()
+    target = got.groupby("source")["target"].first()
+    assert ((taken - target).abs() / target).max() <= 0.03
+    # Sources of one size with weights 1, 2, 3: each document is expected 0.5, 1 and 1.5 times.
+    longest = got[got["size"] == max(sizes)].sort_values("source")["copies"].to_numpy()
+    assert [abs(longest[i::3].mean() - want) < 0.2 for i, want in enumerate((0.5, 1, 1.5))] == [True] * 3
+
+
 def test_shared_lines_stay_in_the_last_document_only(spark):
     line = "A line that many documents share"
     texts = [f"{line}\none", f" {line.upper()} \n\ntwo\n{line}", f"three\n{line}", None, "", "short\nshort", "short"]
@@ -204,8 +218,9 @@ def test_toxicity_on_held_out_texts():
     scores = model.score(pd.Series([text(i % 2) for i in range(100)] + [None, "", LONG]))
     assert ((scores[:100] >= 0.3) == (np.arange(100) % 2 == 1)).mean() > 0.95
     assert (scores[100:] < 0.3).all()
-    with pytest.raises(ValueError):
-        toxicity.train([("fine", 0)] * 10)
+    # Too little to learn from: the share of toxic examples.
+    for sample, share in (([], 0), ([("fine", 0)] * 10, 0), ([("zzyxqu", 1), ("fine", 0)] * 5, 0.5)):
+        assert toxicity.train(sample).score(pd.Series(["any", None])).tolist() == [share, share]
 
 
 def test_quality_rules_on_held_out_texts(spark):
@@ -227,6 +242,9 @@ def test_secret_scan_drops_false_positives(spark):
     texts = [f"my token = {digest[0]}", f"an example digest {digest[1]}", None, "", LONG]
     got = {r.doc_id: r.secret for r in secret_scan.scan_secrets(docs(spark, texts), findings).collect()}
     assert got == {0: True, 1: False}
+    one_kind = secret_scan.scan_secrets(docs(spark, texts), findings.where("label = 0")).collect()
+    no_findings = secret_scan.scan_secrets(docs(spark, texts), findings.limit(0)).collect()
+    assert [r.secret for r in one_kind] == [False, False] and [r.secret for r in no_findings] == [True, True]
 
 
 def test_every_key_like_run_of_a_word_is_a_candidate(spark):
