@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from follownet.operators.degrees import degree_counts
 from follownet.operators.edges import drop_self_loops
-from follownet.operators.triangles import oriented_edges
+from follownet.operators.triangles import oriented_edges, undirected_triangles
 from follownet.session import materialize
 
 
@@ -41,31 +41,17 @@ def approx_top_followed(edges: DataFrame, n: int = 100) -> DataFrame:
             .select("id", F.col("degree").cast("double").alias("estimate")))
 
 
-# Wedges drawn for a triangle estimate, whatever the size of the graph.
+# Wedges drawn first for a triangle estimate, and how many of the drawn ones have to be closed.
 SAMPLED_WEDGES = 1_000_000
+CLOSED_WEDGES = 3000
 
 
-def approx_triangle_count(edges: DataFrame, wedges: int = SAMPLED_WEDGES, seed: int = 7) -> DataFrame:
-    """One row ``estimate`` of the undirected triangle count.
-
-    With edges oriented from lower to higher ``(degree, id)``, each triangle is
-    exactly one closed pair of a user's out-neighbours.  About ``wedges`` such
-    pairs are drawn, spread over users in proportion to how many they have, and
-    the share that an edge closes is scaled to all pairs.  The error depends on
-    that share and on ``wedges``, not on the size of the graph.
-    """
-    spark = edges.sparkSession
-    oriented = materialize(oriented_edges(drop_self_loops(edges.select("src", "dst"))).select("x", "y", "ry"))
-    centres = (oriented.groupBy("x").agg(F.count(F.lit(1)).alias("d")).where("d > 1")
-               .withColumn("pairs", F.expr("d * (d - 1) div 2")))
-    total = centres.agg(F.sum("pairs")).first()[0]
-    if not total:
-        return spark.range(1).select(F.lit(0.0).alias("estimate"))
-
+def _closed(oriented: DataFrame, centres: DataFrame, share: float, seed: int) -> int:
+    """How many of the drawn pairs of out-neighbours are joined by an edge; ``share`` of all pairs are drawn."""
     def uniform(*of: str):
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(F.lit(c) if c.isdigit() else F.col(c) for c in of)), 11) / float(1 << 53)
 
-    draws = F.floor(F.col("pairs") * (wedges / total) + uniform("x"))
+    draws = F.floor(F.col("pairs") * share + uniform("x"))
     drawn = (centres.withColumn("draws", draws).where("draws > 0")
              .select("x", "d", F.explode(F.sequence(F.lit(1).cast("long"), "draws")).alias("draw"))
              .select("x", F.floor(uniform("x", "draw", "1") * F.col("d")).alias("i"),
@@ -75,5 +61,29 @@ def approx_triangle_count(edges: DataFrame, wedges: int = SAMPLED_WEDGES, seed:
     placed = oriented.select("x", "y", (F.row_number().over(Window.partitionBy("x").orderBy("ry")) - 1).cast("long").alias("place"))
     ends = (drawn.join(placed.select("x", F.col("place").alias("i"), F.col("y").alias("u")), ["x", "i"])
             .join(placed.select("x", F.col("place").alias("j"), F.col("y").alias("v")), ["x", "j"]))
-    closed = ends.join(oriented.select(F.col("x").alias("u"), F.col("y").alias("v")), ["u", "v"])
-    return closed.agg((F.count(F.lit(1)) * (total / wedges)).cast("double").alias("estimate"))
+    return ends.join(oriented.select(F.col("x").alias("u"), F.col("y").alias("v")), ["u", "v"]).count()
+
+
+def approx_triangle_count(edges: DataFrame, wedges: int = SAMPLED_WEDGES, seed: int = 7, closed: int = CLOSED_WEDGES) -> DataFrame:
+    """One row ``estimate`` of the undirected triangle count.
+
+    With edges oriented from lower to higher ``(degree, id)``, each triangle is
+    exactly one closed pair of a user's out-neighbours.  About ``wedges`` such
+    pairs are drawn, spread over users in proportion to how many they have, and
+    the share that an edge closes is scaled to all pairs.  The error depends only
+    on how many drawn pairs are closed, about 2 % for 3000.  Where fewer than
+    ``closed`` are, more pairs are drawn; once that would be as many as there
+    are, all triangles are counted instead.
+    """
+    spark = edges.sparkSession
+    oriented = materialize(oriented_edges(drop_self_loops(edges.select("src", "dst"))).select("x", "y", "ry"))
+    centres = (oriented.groupBy("x").agg(F.count(F.lit(1)).alias("d")).where("d > 1")
+               .withColumn("pairs", F.expr("d * (d - 1) div 2")))
+    total = centres.agg(F.sum("pairs")).first()[0] or 0
+    while wedges < total:
+        found = _closed(oriented, centres, wedges / total, seed)
+        if found >= closed:
+            return spark.range(1).select(F.lit(found * total / wedges).alias("estimate"))
+        wedges *= min(100, max(2, 2 * closed // max(found, 1)))
+        seed += 1
+    return undirected_triangles(edges).agg(F.count(F.lit(1)).cast("double").alias("estimate"))

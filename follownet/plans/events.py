@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from follownet.operators import events as ev
 from follownet.session import materialize, new_run_dir
-from follownet.sources.tables import read_edges_table, read_events_table
+from follownet.sources.tables import FOLLOW_EDGES, read_edges_table, read_events_table, read_table
 
 PAIRS_PER_SHARD = 1_000_000
 TABLE_SCHEMA = ("src long, dst long, present boolean, from_events boolean, event_time timestamp, event_id long, "
@@ -117,3 +117,63 @@ SELECT COALESCE(b.src, l.src) AS src, COALESCE(b.dst, l.dst) AS dst, l.is_follow
 FROM base b FULL OUTER JOIN last l ON b.src = l.src AND b.dst = l.dst
 WHERE COALESCE(l.is_follow, b.src IS NOT NULL)
 """
+
+
+def follower_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followers of every account before and after the event week."""
+    return ev.follower_count_changes(read_edges_table(spark, tables_dir, False), read_events_table(spark, tables_dir))
+
+
+FOLLOWER_COUNT_CHANGES_SQL = f"""
+SELECT id, CAST(sum(b) AS BIGINT) AS followers_before, CAST(sum(a) AS BIGINT) AS followers_after, CAST(sum(a) - sum(b) AS BIGINT) AS change
+FROM (SELECT dst AS id, 1 AS b, 0 AS a FROM (SELECT DISTINCT src, dst FROM follow_edges WHERE dst IS NOT NULL) p
+      UNION ALL SELECT dst, 0, 1 FROM ({FOLLOW_EVENT_MERGE_SQL}) m) t
+GROUP BY id
+"""
+
+
+def run_follow_history_job(edges: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
+    """Write every follow period to ``out_dir/periods`` and return the table.
+
+    :func:`follownet.operators.events.followed_at` reads the graph of any moment from it.
+    """
+    ev.follow_periods(edges, events).write.parquet(f"{out_dir}/periods")
+    return edges.sparkSession.read.parquet(f"{out_dir}/periods")
+
+
+def follow_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which one user followed another, from the export and the events."""
+    edges = read_table(spark, tables_dir, FOLLOW_EDGES).where("dst is not null")
+    return run_follow_history_job(edges, read_events_table(spark, tables_dir), new_run_dir(spark, "follow-history"))
+
+
+FOLLOW_HISTORY_JOB_SQL = f"""
+WITH turns AS (
+  SELECT src, dst, min(followed_at) AS moment, NULL AS event_id, true AS is_follow, 0 AS later
+  FROM follow_edges WHERE dst IS NOT NULL GROUP BY src, dst
+  UNION ALL SELECT src, dst, event_time, event_id, is_follow, 1 FROM {_KEPT} k),
+changes AS (
+  SELECT * FROM (
+    SELECT *, COALESCE(lag(is_follow) OVER (PARTITION BY src, dst ORDER BY later, moment, event_id), false) AS was FROM turns) t
+  WHERE is_follow <> was)
+SELECT src, dst, CAST(row_number() OVER (PARTITION BY src, dst ORDER BY later, moment, event_id) AS INTEGER) AS period,
+       moment AS followed_from, ended AS followed_to
+FROM (SELECT *, lead(moment) OVER (PARTITION BY src, dst ORDER BY later, moment, event_id) AS ended FROM changes) c
+WHERE is_follow
+"""
+
+
+def follow_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's busiest 60 minutes of following."""
+    return ev.follow_bursts(read_events_table(spark, tables_dir))
+
+
+FOLLOW_BURSTS_SQL = f"""
+WITH f AS (SELECT src, dst, event_time AS moment FROM {_KEPT} k WHERE is_follow),
+hours AS (SELECT src, moment, count(*) OVER (PARTITION BY src ORDER BY moment
+            RANGE BETWEEN CURRENT ROW AND INTERVAL 3599999999 MICROSECONDS FOLLOWING) AS n FROM f),
+best AS (SELECT src, moment, n FROM hours QUALIFY row_number() OVER (PARTITION BY src ORDER BY n DESC, moment) = 1)
+SELECT b.src AS id, b.n AS n_follows, b.moment AS hour_start, count(DISTINCT f.dst) AS n_accounts
+FROM best b JOIN f ON f.src = b.src AND f.moment >= b.moment AND f.moment < b.moment + INTERVAL 1 HOUR
+GROUP BY b.src, b.n, b.moment
+"""

@@ -169,6 +169,45 @@ def kmeans_snapped_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans.snapped_kmeans(values, init, ROUNDS, "value")
 
 
+def run_cluster_movement_job(before: DataFrame, now: DataFrame, centres: DataFrame, out_dir: str,
+                             max_iter: int = ROUNDS) -> DataFrame:
+    """How many users moved between activity clusters since an earlier degree export.
+
+    ``before`` and ``now`` have ``id, degree``; a user who is repeated in
+    ``before`` counts once, with the largest degree.  The clusters are fitted on
+    ``before`` from ``centres (cluster_id, center)`` and applied to both sides; a
+    user whom one side lacks is in cluster 0 there.  Writes ``centres/``
+    (``cluster_id TAB center`` text, a possible start of later runs) and
+    ``movement/`` (Parquet) under ``out_dir`` and returns the latter.
+    """
+    spark = before.sparkSession
+    run = kmeans.ClusteringRun(before.groupBy("id").agg(F.max("degree").alias("degree")), "degree", f"{out_dir}/fit")
+    fitted = run.run(centres, max_iter)
+    write_delimited(fitted.select("cluster_id", "center").coalesce(1), f"{out_dir}/centres", "tsv", mode="error")
+    old = kmeans.assign_clusters(run.points, fitted).select("id", F.col("cluster_id").alias("old"), F.lit(None).cast("int").alias("new"))
+    new = kmeans.assign_clusters(now, fitted).select("id", F.lit(None).cast("int").alias("old"), F.col("cluster_id").alias("new"))
+    users = old.unionByName(new).groupBy("id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    movement = (users.groupBy(F.coalesce("old", F.lit(0)).alias("cluster_before"), F.coalesce("new", F.lit(0)).alias("cluster_now"))
+                .agg(F.count(F.lit(1)).alias("n_users")))
+    movement.write.parquet(f"{out_dir}/movement")
+    return spark.read.parquet(f"{out_dir}/movement")
+
+
+def run_cluster_movement_on_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Movement between the degree export and the edge files among ``lines``, from ``centroids/good.tsv``."""
+    def under(prefix: str) -> DataFrame:
+        return lines.where(F.col("file").startswith(prefix))
+
+    centres = L.parse_centroid_lines(under(L.CENTROID_PREFIX)).where("seed_set = 'good'")
+    return run_cluster_movement_job(L.parse_count_lines(under(L.COUNT_PREFIX)), degree_points_from_lines(under(L.EDGE_PREFIX)),
+                                    centres, out_dir)
+
+
+def cluster_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who moved between clusters since the stored degree export."""
+    return run_cluster_movement_on_lines(read_raw_lines(spark, tables_dir), new_run_dir(spark, "cluster-movement"))
+
+
 # ---------------------------------------------------------------- triangles
 
 def run_directed_triangle_job(edge_lines: DataFrame, out_dir: str, max_id: int | None = TRIANGLE_MAX_ID) -> DataFrame:

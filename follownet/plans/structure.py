@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from follownet.operators import edges as ops
-from follownet.operators import components, neighbors, sampling, suggestions
+from follownet.operators import components, cores, coverage, neighbors, sampling, suggestions
 from follownet.sources.tables import read_edges_table
 
 MAX_ID = 3000010000
 SEED = 42
 FRACTION = 0.3
 SUGGESTIONS = 10
+CAMPAIGN_ACCOUNTS = 20
 
 # u(42, k) in SQL: the first 8 hex digits of md5('42:' || k) over 2^32.
 _U = "(('0x' || substr(md5('42:' || CAST({k} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
@@ -198,6 +199,16 @@ def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.strong_components(read_edges_table(spark, tables_dir, False))
 
 
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep every user sits in the densely connected part of the follow graph."""
+    return cores.core_numbers(read_edges_table(spark, tables_dir, False))
+
+
+def campaign_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose followers together make up a large audience with little overlap."""
+    return coverage.widest_reach(read_edges_table(spark, tables_dir, False), CAMPAIGN_ACCOUNTS)
+
+
 def reciprocity_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, how many of the accounts it follows follow it back."""
     return ops.reciprocity(read_edges_table(spark, tables_dir, False))

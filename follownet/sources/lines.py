@@ -100,6 +100,33 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("id").isNotNull() & F.col("degree").isNotNull()))
 
 
+def read_pairs(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """``(file, key, value)`` texts from a file, or from a folder's files whose names begin with ``prefix``.
+
+    Lines are split on commas and white space; those without exactly two fields
+    are left out.  Cast the columns, or use :func:`read_counts` and
+    :func:`read_centres`.
+    """
+    found = spark.read.option("lineSep", "\n").option("pathGlobFilter", f"{prefix}*").text(path)
+    tok = line_tokens("value")
+    return (found.select(F.col("_metadata.file_name").alias("file"), tok.alias("tok")).where(F.size("tok") == 2)
+            .select("file", F.get("tok", 0).alias("key"), F.get("tok", 1).alias("value")))
+
+
+def _pair_lines(pairs: DataFrame) -> DataFrame:
+    return pairs.select("file", F.concat_ws("\t", "key", "value").alias("line"))
+
+
+def read_counts(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """``(id, degree)`` from a degree export: a file, or a folder's files by name prefix."""
+    return parse_count_lines(_pair_lines(read_pairs(spark, path, prefix)))
+
+
+def read_centres(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """``(seed_set, cluster_id, center)`` from centre files: a file, or a folder's files by name prefix."""
+    return parse_centroid_lines(_pair_lines(read_pairs(spark, path, prefix)))
+
+
 def parse_centroid_lines(lines: DataFrame) -> DataFrame:
     """``(seed_set, cluster_id, center)`` from ``cluster_id TAB center`` lines.
 
