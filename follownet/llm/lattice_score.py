@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -59,11 +59,11 @@ class Lattice:
                 if weight > -math.inf:
                     yield start, end, weight, piece
 
-    def forward(self, text: str) -> list[float]:
+    def forward(self, text: str, edges: Iterable[tuple[int, int, float, str | None]] | None = None) -> list[float]:
         """Log of the summed weight of all splits of each prefix."""
         reached = [-math.inf] * (len(text) + 1)
         reached[0] = 0.0
-        for start, end, weight, _ in self._edges(text):
+        for start, end, weight, _ in edges or self._edges(text):
             there, new = reached[end], reached[start] + weight
             if new > there:
                 there, new = new, there
@@ -76,7 +76,8 @@ class Lattice:
     def expected_pieces(self, word: str, times: float, into: dict[str, float]) -> None:
         """Add how often each piece is expected in ``times`` occurrences of the word."""
         text = WORD_START + word
-        before, edges = self.forward(text), list(self._edges(text))
+        edges = list(self._edges(text))
+        before = self.forward(text, edges)
         after = [-math.inf] * len(text) + [0.0]
         for start, end, weight, _ in reversed(edges):
             there, new = after[start], after[end] + weight
