@@ -154,10 +154,11 @@ def test_two_hop_reach_and_mutual(spark, seed):
 
 @pytest.mark.parametrize("seed", SEEDS[:2])
 def test_triangle_estimate_is_close_for_any_draw(spark, seed):
-    pairs = random_pairs(9, n=40, m=600)
+    pairs = random_pairs(9, n=160, m=7000)  # has more pairs of neighbours than are drawn
     exact = len(undirected_triangles(pairs))
-    est = approx.approx_triangle_count(edges(spark, pairs), wedges=200_000, seed=seed).first()[0]
+    est = approx.approx_triangle_count(edges(spark, pairs), wedges=60_000, seed=seed).first()[0]
     assert est != exact and abs(est - exact) <= 0.02 * exact
+    assert approx.approx_triangle_count(edges(spark, pairs), wedges=10_000_000, seed=seed).first()[0] == exact
     assert approx.approx_triangle_count(edges(spark, [(1, 2), (2, 2)])).first()[0] == 0
 
 
