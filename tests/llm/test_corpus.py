@@ -59,6 +59,23 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_a_shared_passage_does_not_make_a_crowd(spark, monkeypatch):
+    passage, ties = words(40, 12), []
+    texts = [" ".join(words(1000 + i, 14) + passage) for i in range(60)]
+    near = words(41, 40)
+    texts += [" ".join(near), " ".join([*near[:-1], "other"])]
+    compared = ngram_jaccard._links_in_crowds
+
+    def watched(candidates, sets):
+        ties.append(candidates.count())
+        return compared(candidates, sets)
+
+    monkeypatch.setattr(ngram_jaccard, "_links_in_crowds", watched)
+    got = {r.doc_id: r.component_id for r in ngram_jaccard.near_duplicates(docs(spark, texts)).collect()}
+    assert got == {i: min(i, 60) for i in range(62)}
+    assert ties == [0]
+
+
 def test_crowd_of_similar_sets_is_linked_as_pairs_are():
     import pandas as pd
     base = np.arange(100, dtype=np.uint64)
