@@ -76,6 +76,20 @@ def test_a_shared_passage_does_not_make_a_crowd(spark, monkeypatch):
     assert ties == [0]
 
 
+def test_long_texts_reach_workers_in_small_batches(spark, monkeypatch):
+    size, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    before, write = spark.conf.get(size), ngram_jaccard.stored
+
+    def watched(df, job):
+        seen[job] = int(spark.conf.get(size))
+        return write(df, job)
+
+    monkeypatch.setattr(ngram_jaccard, "stored", watched)
+    ngram_jaccard.near_duplicates(docs(spark, [" ".join(words(50, 20))] * 2))
+    assert set(seen.values()) == {ngram_jaccard.SIGNED_TOGETHER}
+    assert spark.conf.get(size) == before
+
+
 def test_crowd_of_similar_sets_is_linked_as_pairs_are():
     import pandas as pd
     base = np.arange(100, dtype=np.uint64)
