@@ -10,6 +10,8 @@ its candidates, and only the best few of each slice meet again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from follownet.session import materialize, new_run_dir, settings
 
 PATHS_PER_SLICE = 20_000_000
 MOST_SLICES = (1 << 20) - 1
+PATHS_PER_GROUP = 1_000_000
 
 
 def _ranked(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
@@ -36,10 +39,13 @@ def follow_suggestions(edges: DataFrame, n: int = 10, paths_per_slice: int = PAT
     """
     spark = edges.sparkSession
     graph = materialize(simple_pairs(edges))
-    groups = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = graph.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("n_paths"))
-    slices = F.least(F.ceil(F.sum("n_paths") / paths_per_slice), F.lit(MOST_SLICES)).cast("long")
-    busy = materialize(graph.join(out, "dst").groupBy(F.col("src").alias("busy")).agg(slices.alias("cut")).where("cut > 1"))
+    slices = F.least(F.ceil(F.col("n_paths") / paths_per_slice), F.lit(MOST_SLICES)).cast("long")
+    users = materialize(graph.join(out, "dst").groupBy(F.col("src").alias("busy")).agg(F.sum("n_paths").alias("n_paths")))
+    # More groups on a larger graph, so that a task's share of the paths stays the same.
+    groups = groups or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                           math.ceil((users.agg(F.sum("n_paths")).first()[0] or 0) / PATHS_PER_GROUP))
+    busy = materialize(users.select("busy", slices.alias("cut")).where("cut > 1"))
     busy = F.broadcast(busy) if busy.count() <= BROADCAST_KEYS else busy
     # A cell is a slice of a group's users with equally many slices: group, slices and slice in one number.
     dealt = (graph.join(busy, F.col("src") == F.col("busy"), "left")
@@ -56,6 +62,6 @@ def follow_suggestions(edges: DataFrame, n: int = 10, paths_per_slice: int = PAT
               .join(known.hint("merge"), ["cell", "id", "suggested_id"], "left_anti"))
     path = new_run_dir(spark, "suggestions")
     # Rows dealt by cell are together for every key that contains the cell.
-    with settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+    with settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.shuffle.partitions": groups}):
         _ranked(counts, ["cell", "id"], n).drop("position", "cell").write.parquet(path)
     return _ranked(spark.read.parquet(path), ["id"], n).select("id", "position", "suggested_id", "n_shared")
