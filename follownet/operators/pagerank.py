@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from follownet.operators.spread import PlacedEdges
-from follownet.session import RoundStore, materialize, new_run_dir
+from follownet.session import RoundStore, materialize, new_run_dir, sized_shuffles
 
 
 def user_table(edges: DataFrame, sink: int = 0, more_users: DataFrame | None = None) -> DataFrame:
@@ -71,7 +71,8 @@ def rank_inflows(edges: DataFrame, ranks: DataFrame | None = None, sink: int = 0
     ``ranks`` are the starting ranks by default.  The sink row is present only if
     a user follows the sink or nobody.
     """
-    return _inflows(edges, materialize(user_table(edges, sink)), ranks, sink)
+    with sized_shuffles(edges.sparkSession, edges.count()):
+        return materialize(_inflows(edges, materialize(user_table(edges, sink)), ranks, sink))
 
 
 def _inflows(edges: DataFrame, users: DataFrame, ranks: DataFrame | None, sink: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from follownet import session
 from follownet.operators import suggestions
 
 from helpers import edges, rows
@@ -16,3 +17,10 @@ def test_suggestions_are_dealt_over_more_groups_on_a_larger_graph(spark, scratch
     assert rows(suggestions.follow_suggestions(e)) == expected
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(list(Path(scratch, "suggestions").glob("part-*"))) > usual
+
+
+def test_shuffles_of_many_rows_get_more_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    with session.sized_shuffles(spark, 30 * session.ROWS_PER_PARTITION):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
