@@ -95,8 +95,10 @@ def redistribute_dangling(inflows: DataFrame, n_users: int, sink: int = 0) -> Da
 
 def dangling_redistribution(edges: DataFrame, sink: int = 0) -> DataFrame:
     """The first round's inflows after the sink's share is spread over followed users."""
-    users = materialize(user_table(edges, sink))
-    return redistribute_dangling(materialize(_inflows(edges, users, None, sink)), users.count(), sink)
+    with sized_shuffles(edges.sparkSession, edges.count()):
+        users = materialize(user_table(edges, sink))
+        inflows = materialize(_inflows(edges, users, None, sink))
+    return redistribute_dangling(inflows, users.count(), sink)
 
 
 class RankRun:
