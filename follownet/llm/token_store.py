@@ -38,6 +38,11 @@ JOINED_WORDS = 2000
 SPACE_MARK = "\u0120"  # how the vocabulary writes a space
 OTHER_SPACE = re.compile(r"[^\S \n]")
 WORD_START = re.compile(r" (?=\S)")
+LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+MARK = "!-/:-@\\[-`{-~"
+OTHER_CHARACTER = re.compile(f"[^{LETTER}0-9{MARK} \n]")
+# The tokenizer's own rule for cutting a text, for texts without other characters.
+RUNS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[0-9]+| ?[{MARK}]+|\s+(?!\S)|\s+")
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -104,11 +109,13 @@ class DirectCodes:
 
 
 class WordTokenizer:
-    """Whole-text encoding that looks up words it has met before.
+    """Whole-text encoding that looks up pieces it has met before.
 
-    The tokenizer never joins a word with what stands before its leading space,
-    so a text's ids are those of its words in turn.  A text that holds the name of
-    an added token is encoded as a whole, and the name becomes that token.
+    The tokenizer cuts a text into runs of letters, digits or marks, each with the
+    space before it, and never joins two of them.  Texts of common characters are cut
+    by the same rule, others before the space that leads a word.  A text's ids are
+    those of its pieces in turn.  A text that holds the name of an added token is
+    encoded as a whole, and the name becomes that token.
     """
 
     def __init__(self, path: str):
@@ -121,35 +128,51 @@ class WordTokenizer:
         # Token ids that begin with the space before a word.
         self._begins = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, dtype=bool)
         self._begins[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(SPACE_MARK)]] = True
+        self._ends_line = np.zeros(len(self._begins), dtype=bool)
+        self._ends_line[self._tokenizer.encode("\n", add_special_tokens=False).ids] = True
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word with the space before it.
-
-        Words are joined, encoded together and cut apart where a token begins
-        with a space.  A word that holds a further space is encoded alone.
+    def _encode_joined(self, pieces: list[str], mark: str, starts: np.ndarray) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids; ``mark`` goes before each, and ``starts`` tells which ids begin a piece."""
+        for at in range(0, len(pieces), JOINED_WORDS):
+            some = pieces[at:at + JOINED_WORDS]
+            data = self._encode([mark + mark.join(some)])[0]
+            cuts = (4 * np.flatnonzero(starts[np.frombuffer(data, dtype="<u4")])).tolist()
+            skipped = 4 * len(mark)
+            yield from ((p, data[a + skipped:b]) for p, a, b in zip(some, cuts, [*cuts[1:], len(data)], strict=True))
+
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of each piece.
+
+        Pieces that begin with their only space are joined, encoded together and cut
+        apart where a token begins with a space.  Letters without a space are joined
+        by line ends.  The few others are encoded alone.
         """
-        found: list[bytes] = []
-        for at in range(0, len(words), JOINED_WORDS):
-            some = words[at:at + JOINED_WORDS]
-            alone = [w for w in some if " " in w]
-            joined = [w for w in some if " " not in w]
-            spaced = dict(zip(alone, self._encode([f" {w}" for w in alone]), strict=True))
-            data = self._encode(["".join([f" {w}" for w in joined])])[0]
-            cuts = (4 * np.flatnonzero(self._begins[np.frombuffer(data, dtype="<u4")])).tolist()
-            spaced.update((w, data[a:b]) for w, a, b in zip(joined, cuts, [*cuts[1:], len(data)], strict=True))
-            found += map(spaced.__getitem__, some)
+        spaced, letters, alone = [], [], []
+        for piece in pieces:
+            if piece.isalpha():
+                letters.append(piece)
+            elif piece[:1] == " " and (piece[1:].isalpha() or len(piece) > 1 and " " not in piece[1:] and not self._added.search(piece)):
+                spaced.append(piece)
+            else:
+                alone.append(piece)
+        found = dict(zip(alone, self._encode(alone), strict=True))
+        found.update(self._encode_joined(spaced, "", self._begins))
+        found.update(self._encode_joined(letters, "\n", self._ends_line))
         return found
 
     def _split(self, text: str) -> list[str]:
         if self._added.search(text):
             return [text]
+        if not OTHER_CHARACTER.search(text):
+            return RUNS.findall(text)
         wide = "  " in text or "\n " in text or text.endswith(" ") or OTHER_SPACE.search(text)
-        return WORD_START.split(text) if wide else text.split(" ")
+        first, *rest = WORD_START.split(text) if wide else text.split(" ")
+        return [first, *[f" {word}" for word in rest]]
 
     def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text in turn, holding the words of few texts at a time."""
@@ -158,24 +181,21 @@ class WordTokenizer:
             piece.append(text)
             size += len(text)
             if size >= PIECE_CHARS:
-                yield from self._piece_ids(piece)
+                yield from self._ids_together(piece)
                 piece, size = [], 0
         if piece:
-            yield from self._piece_ids(piece)
+            yield from self._ids_together(piece)
 
-    def _piece_ids(self, texts: list[str]) -> list[np.ndarray]:
+    def _ids_together(self, texts: list[str]) -> list[np.ndarray]:
         split = [self._split(t) for t in texts]
-        firsts = self._encode([words[0] for words in split])
-        rests = [words[1:] for words in split]
         known = self._known
-        new = list(set().union(*rests).difference(known))
+        new = self._encode_pieces(set().union(*split).difference(known))
         full = len(known) >= CACHED_WORDS
-        known.update(zip(new, self._encode_words(new), strict=True))
-        found = [np.frombuffer(b"".join([first, *map(known.__getitem__, rest)]), dtype="<u4")
-                 for first, rest in zip(firsts, rests, strict=True)]
-        for word in new:
-            if full or len(word) > LONGEST_CACHED:
-                del known[word]
+        known.update(new)
+        found = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4") for pieces in split]
+        for piece in new:
+            if full or len(piece) > LONGEST_CACHED:
+                del known[piece]
         return found
 
 

@@ -122,6 +122,25 @@ def test_codes_give_random_access():
         assert codes.all_ids().tolist() == part.tolist() == [codes[i] for i in range(len(codes))]
 
 
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
+    found = token_store.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE))
+    list(found.ids(["to the harbour and, (at last) home. Then\nThen"]))
+    sent, encode = [], found._encode
+    monkeypatch.setattr(found, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    list(found.ids(["to harbour, home.\nThen the harbour."]))
+    assert not any("harbour" in text or "home" in text for text in sent)
+
+
+def test_token_ids_equal_those_of_whole_texts():
+    found = token_store.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE))
+    draw = random.Random(3)
+    parts = ["a", "The", "\u00e9", "'", "s", "ll", "\n", " ", "  ", ".", ",", "-", "_", "42", "\u00b2", "\u0301", "\u03b1", "\t",
+             "\u00a0", "(", "\u4e2d", "[", "\\", "~", "\x00", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
+    want = [e.ids for e in found._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in found.ids(texts)] == want
+
+
 def test_token_store_keeps_ids_in_order(spark, scratch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
