@@ -3,7 +3,11 @@ and no plan pairs two large inputs without a join key."""
 
 import pytest
 
+from follownet.operators.triangles import wedges
 from follownet.plans import degrees, distances, events, jobs, ranking, structure, triangles
+from follownet.session import settings
+
+from helpers import edges
 
 PLANS = [
     degrees.follower_counts, degrees.out_degrees, degrees.top_followed_users, structure.all_neighbor_sets,
@@ -42,3 +46,19 @@ def test_prefix_filter_reaches_the_scan(spark, small_dir):
 def test_id_cap_reaches_the_scan(spark, small_dir):
     text = plan_text(structure.edges_up_to_id(spark, small_dir))
     assert "LessThanOrEqual(src," in text and "LessThanOrEqual(dst," in text
+
+
+def rows_joined(plan):
+    """The rows that the joins of an executed plan put out."""
+    children = plan.children()
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
+    return own + sum(rows_joined(children.apply(i)) for i in range(children.size()))
+
+
+def test_wedges_join_lists_instead_of_single_neighbours(spark):
+    hub = edges(spark, [(0, i) for i in range(1, 201)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = wedges(hub, target_pairs=2500)
+        got = found.collect()
+    assert sorted(map(tuple, got)) == [(0, a, b) for a in range(1, 201) for b in range(a + 1, 201)]
+    assert 0 < rows_joined(found._jdf.queryExecution().executedPlan()) < len(got) / 10
