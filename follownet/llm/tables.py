@@ -11,6 +11,7 @@ from follownet.session import new_run_dir
 from follownet.sources.tables import read_table
 
 HELD_OUT_REMAINDER = 2
+_kept: list[dict] = []
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +52,15 @@ def fold_ascii(text: Column) -> Column:
     """``text`` with A-Z, and no other letters, in lower case."""
     only_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def keep_only(cache: dict) -> None:
+    """Empty the cache that another job has left in this Python worker, before ``cache`` is filled.
+
+    Workers live on after a task, so that tasks of one job can share what they
+    looked up; the next job needs the memory.
+    """
+    for other in _kept:
+        if other is not cache:
+            other.clear()
+    _kept[:] = [cache]

@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.llm.tables import held_out, labelled_sample, read_documents
+from follownet.llm.tables import held_out, keep_only, labelled_sample, read_documents
 from follownet.sources.tables import read_table
 
 TRAINING_ROWS = 5000
@@ -75,7 +75,7 @@ class WindowMeter:
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self._toxic, self._ordinary = self._compressor(toxic), self._compressor(ordinary)
-        self._known: dict[str, int] = {}
+        self.known: dict[str, int] = {}
 
     @staticmethod
     def _compressor(dictionary: bytes):
@@ -86,7 +86,7 @@ class WindowMeter:
         return zstandard.ZstdCompressor(dict_data=data, compression_params=settings).compress
 
     def gain(self, token: str) -> int:
-        known = self._known.get(token)
+        known = self.known.get(token)
         if known is None:
             known = 0
             for window in windows(token):
@@ -94,9 +94,9 @@ class WindowMeter:
                 with_toxic = len(self._toxic(data))
                 if len(data) + FRAME_BYTES - with_toxic > max(known, LEAST_GAIN):
                     known = max(known, len(self._ordinary(data)) - with_toxic)
-            if len(self._known) >= CACHED_WORDS:
-                self._known.clear()
-            self._known[token] = known
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+            self.known[token] = known
         return known
 
     def features(self, text: str | None) -> list[float]:
@@ -123,6 +123,7 @@ class ToxicityModel:
         if self.constant is not None:
             return pd.Series(self.constant, index=texts.index, dtype="float64")
         m = meter(self.toxic, self.ordinary)
+        keep_only(m.known)
         x = np.array([[1.0, *m.features(t)] for t in texts]).reshape(-1, len(self.weights))
         return pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array(self.weights), -30, 30))))
 

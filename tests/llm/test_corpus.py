@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -309,3 +310,14 @@ def test_every_key_like_run_of_a_word_is_a_candidate(spark):
 def test_common_words_are_counted_over_all_documents(spark):
     rare = sorted(set(words(30, 140)))
     assert sorted(secret_scan.common_words(docs(spark, [None] * 2500 + rare))) == rare
+
+
+def test_word_caches_of_one_job_are_emptied_when_the_next_begins():
+    model = toxicity.ToxicityModel(b"one dictionary " * 20, b"another dictionary " * 20, (0.0,) * 6)
+    texts = pd.Series(["some words of a text", "and of another text"])
+    known = toxicity.meter(model.toxic, model.ordinary).known
+    model.score(texts)
+    assert known
+    found = list(ngram_jaccard._hash_texts(iter([texts])))
+    assert len(found[0]) == 2
+    assert not known and not ngram_jaccard.WORDS
