@@ -70,7 +70,9 @@ def train_forest(findings: DataFrame, dictionary: list[str]) -> PipelineModel:
     sample = findings.orderBy(F.xxhash64("candidate", "before"), "candidate").limit(TRAINING_ROWS)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     rows = assembler.transform(with_features(sample, dictionary).withColumn("label", F.col("label").cast("double")))
-    return PipelineModel([assembler, RandomForestClassifier(numTrees=20, maxDepth=6, seed=3).fit(rows)])
+    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=3).fit(rows)
+    # A copy has no training summary, whose session cannot be sent to tasks once it has observed a query.
+    return PipelineModel([assembler, forest.copy()])
 
 
 def scan_secrets(documents: DataFrame, findings: DataFrame, path: str = "source") -> DataFrame:

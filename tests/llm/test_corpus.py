@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -321,3 +322,13 @@ def test_word_caches_of_one_job_are_emptied_when_the_next_begins():
     found = list(ngram_jaccard._hash_texts(iter([texts])))
     assert len(found[0]) == 2
     assert not known and not ngram_jaccard.WORDS
+
+
+def test_secret_scan_runs_in_a_session_that_has_observed_a_query(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    # Made-up digests; those named as examples are no secrets.
+    digest = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
+    found = [(i, "a", 1, d, "token =" if i % 2 else "example digest", i % 2) for i, d in enumerate(digest)]
+    findings = spark.createDataFrame(found, "doc_id long, path string, at int, candidate string, before string, label int")
+    got = secret_scan.scan_secrets(docs(spark, [f"my token = {digest[0]}"]), findings).collect()
+    assert [r.secret for r in got] == [True]
